@@ -213,8 +213,8 @@ def reconcile_weekly_daily(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """
     days = daily.groupBy(week_start("Report_Date").alias("report_week")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.sum("Gross_Revenue").alias("gross_daily_sum"),
-        F.sum("Refund_Amount").alias("refund_daily_sum"),
+        money_sum("Gross_Revenue").alias("gross_daily_sum"),
+        money_sum("Refund_Amount").alias("refund_daily_sum"),
         F.sum("Total_Sessions_Started").cast("bigint").alias("sessions_daily_sum"),
         F.max("Total_Orders").alias("orders_daily_max"),
         F.sum("Total_Orders").cast("bigint").alias("orders_daily_sum"),

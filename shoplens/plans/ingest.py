@@ -556,3 +556,22 @@ def run_load_requests(
     return spark.createDataFrame(
         out, "request_id BIGINT, mode STRING, status STRING, days_loaded BIGINT, days_emptied BIGINT"
     )
+
+
+def audit_raw_partitions(
+    spark: SparkSession,
+    events: DataFrame,
+    warehouse: Warehouse,
+    start: str = S.DEFAULT_RANGE[0],
+    end: str = S.DEFAULT_RANGE[1],
+) -> DataFrame:
+    """Per calendar day of ``[start, end]``: shard rows, good rows, raw rows, load runs."""
+    from shoplens.operators.quality import partition_audit
+
+    first, last = check_day(start, "start"), check_day(end, "end")
+    days = spark.createDataFrame([(d,) for d in days_between(first, last)], "audit_date DATE")
+    raw = spark.table(warehouse.raw).where(
+        F.col(S.PARTITION_COLUMN).between(F.lit(first), F.lit(last))
+    )
+    selected = events.where(F.col(S.SHARD_COLUMN).between(F.lit(start), F.lit(end)))
+    return partition_audit(selected, raw, days)

@@ -34,7 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     Working tables and checkpoints go there so every executor can read them
     and they survive the loss of any one machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
