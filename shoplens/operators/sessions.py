@@ -84,9 +84,13 @@ def inactivity_sessions(
     Returns ``user_pseudo_id, session_number, session_start, session_end,
     events``.
     """
-    ts = F.col(timestamp)
-    rows = events.select(VISITOR, ts.alias("_ts")).withColumn(
-        "_bucket", F.floor(F.col("_ts") / F.lit(bucket_micros))
+    # Events at the same instant always share a session; collapsing them to
+    # one row with a count makes every ordering key unique, so the windows
+    # below are deterministic, and repeated rows shrink before any window.
+    rows = (
+        events.groupBy(VISITOR, F.col(timestamp).alias("_ts"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_bucket", F.floor(F.col("_ts") / F.lit(bucket_micros)))
     )
     in_slice = Window.partitionBy(VISITOR, "_bucket").orderBy("_ts")
     rows = rows.withColumn("_prev", F.lag("_ts").over(in_slice))
@@ -125,7 +129,7 @@ def inactivity_sessions(
     return numbered.groupBy(VISITOR, F.col("_session").cast("int").alias("session_number")).agg(
         micros_to_timestamp(F.min("_ts")).alias("session_start"),
         micros_to_timestamp(F.max("_ts")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("_n").cast("bigint").alias("events"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.plans.reports import report_in_order
 from shoplens.sources.tables import Warehouse
 
 # Cell texts blanked on export: the spellings of a missing value.
@@ -110,6 +111,8 @@ def export_reports(
     out = []
     for attr, destination in DESTINATIONS:
         report = spark.table(warehouse.name(getattr(warehouse, attr)))
+        if attr != "product_report":
+            report = report_in_order(report)
         written = export_report(spark, report, root, destination, single_file)
         out.append((destination, written.count(), len(report.columns)))
     return spark.createDataFrame(out, "destination STRING, data_rows BIGINT, columns INT")

@@ -34,7 +34,7 @@ def build_daily_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     rows = metrics.daily_report(spark.table(warehouse.raw))
     name = warehouse.name(warehouse.daily_report)
     replace_table(spark, rows, name, partition_by=DAILY_KEY)
-    return spark.table(name)
+    return spark.table(name).select(*rows.columns)
 
 
 def build_weekly_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -42,7 +42,7 @@ def build_weekly_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     rows = metrics.weekly_report(spark.table(warehouse.raw))
     name = warehouse.name(warehouse.weekly_report)
     replace_table(spark, rows, name, partition_by="report_week")
-    return spark.table(name)
+    return spark.table(name).select(*rows.columns)
 
 
 def build_product_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -77,4 +77,14 @@ def refresh_daily_report_days(
         if present:
             overwrite_partitions(spark, rows, name)
         drop_partitions(spark, name, DAILY_KEY, [d for d in days if d not in present])
-    return spark.table(name)
+    return report_in_order(spark.table(name))
+
+
+def report_in_order(report: DataFrame) -> DataFrame:
+    """A stored daily or weekly report with its period column first again.
+
+    Spark stores a partition column last; exports and readers expect the
+    report's own column order.
+    """
+    first = DAILY_KEY if DAILY_KEY in report.columns else "report_week"
+    return report.select(first, *[c for c in report.columns if c != first])

@@ -6,11 +6,14 @@ WITH loaded AS (
       AND event_date = table_suffix
       AND try_strptime(event_date, '%Y%m%d') IS NOT NULL
 ),
-ordered AS (
-    SELECT user_pseudo_id, event_timestamp AS ts,
-           LAG(event_timestamp) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp) AS prev
+instants AS (
+    SELECT user_pseudo_id, event_timestamp AS ts, COUNT(*) AS n
     FROM loaded
     WHERE user_pseudo_id IS NOT NULL AND event_timestamp IS NOT NULL
+    GROUP BY 1, 2
+), ordered AS (
+    SELECT *, LAG(ts) OVER (PARTITION BY user_pseudo_id ORDER BY ts) AS prev
+    FROM instants
 ), numbered AS (
     SELECT *, SUM(CASE WHEN prev IS NULL OR ts - prev > 1800000000 THEN 1 ELSE 0 END)
                   OVER (PARTITION BY user_pseudo_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_number
@@ -19,6 +22,6 @@ ordered AS (
 SELECT user_pseudo_id, CAST(session_number AS INTEGER) AS session_number,
        make_timestamp(MIN(ts))::TIMESTAMPTZ AS session_start,
        make_timestamp(MAX(ts))::TIMESTAMPTZ AS session_end,
-       COUNT(*) AS events
+       CAST(SUM(n) AS BIGINT) AS events
 FROM numbered
 GROUP BY 1, 2

@@ -188,17 +188,24 @@ def replace_table(
 ) -> None:
     """Fully replace a table with ``rows`` through a staging table.
 
-    The new version is written completely before the old one is dropped, so
-    a failure while computing leaves the old table as it was. A stop between
-    the drop and the rename leaves the staging table, and running the job
-    again replaces both.
+    The new version is written completely to a staging table before the old
+    table is dropped, so a failure while computing leaves the old version in
+    place; the table is then recreated from the staging copy. A stop after
+    the drop leaves the complete staging copy, and running the job again
+    replaces both. (Renaming the staging table instead would leave the
+    catalog's partition locations pointing at the staging folder.)
     """
     database, table = [p.strip("`") for p in name.split(".", 1)]
     staging = f"`{database}`.`{table}__staging`"
+
+    def save(df: DataFrame, target: str) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
+        writer.saveAsTable(target)
+
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    writer = rows.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
-    writer.saveAsTable(staging)
+    save(rows, staging)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    save(spark.table(staging), name)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
