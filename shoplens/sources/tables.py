@@ -153,15 +153,44 @@ def align_to_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame
     return rows.select(*[have[f.name.lower()].name for f in target.fields])
 
 
+def spread_small_input(rows: DataFrame, partition_column: str | None) -> DataFrame:
+    """Spread a small input over the cluster before a partitioned write.
+
+    A partitioned write opens one file per table partition in every task.
+    When the input arrives in fewer splits than the cluster has cores (a
+    small source), those few tasks would write every file alone; hashing the
+    rows on the partition column lets all cores write, one file per
+    partition. A large input already arrives in many splits and is written
+    as it is read, with no extra shuffle and no whole day in one task.
+    """
+    if partition_column is None:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, partition_column)
+
+
+def _partition_column(spark: SparkSession, name: str) -> str | None:
+    for column in spark.catalog.listColumns(name):
+        if column.isPartition:
+            return column.name
+    return None
+
+
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """Replace exactly the partitions present in ``rows``; others stay."""
     require_dynamic_overwrite(spark, name)
-    align_to_table(spark, rows, name).write.insertInto(name, overwrite=True)
+    aligned = align_to_table(spark, rows, name)
+    spread_small_input(aligned, _partition_column(spark, name)).write.insertInto(
+        name, overwrite=True
+    )
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """Append rows, matched to the table's columns by name; keeps duplicates."""
-    align_to_table(spark, rows, name).write.insertInto(name)
+    aligned = align_to_table(spark, rows, name)
+    spread_small_input(aligned, _partition_column(spark, name)).write.insertInto(name)
 
 
 def _partition_literal(value: object) -> str:
@@ -199,7 +228,7 @@ def replace_table(
     staging = f"`{database}`.`{table}__staging`"
 
     def save(df: DataFrame, target: str) -> None:
-        writer = df.write.mode("overwrite")
+        writer = spread_small_input(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
         writer.saveAsTable(target)
