@@ -8,14 +8,17 @@ its place. Numbers use Spark's text form, which may be exponent notation
 (``1.23456789E7``) and parses back to the same value; dates are
 ``yyyy-MM-dd``; NaN is blanked like NULL.
 
-Each destination is a folder ``<export_dir>/<name>`` replaced on every
-export. By default its rows go to one CSV file with a header, in sorted
-order. With ``single_file=False`` the sort runs range-partitioned across the
-cluster and the part files, read in name order, hold the rows in order.
+Each destination is a CSV table of the warehouse, replaced on every export;
+its folder holds the header and rows. By default the rows go to one file in
+sorted order. With ``single_file=False`` the sort runs range-partitioned
+across the cluster and the part files, read in name order, hold the rows in
+order.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,55 +67,45 @@ def export_frame(report: DataFrame, null_tokens: tuple[str, ...] = NULL_TOKENS)
     return ordered.select(*cells)
 
 
-def write_export(frame: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write an export frame as CSV with a header, replacing the folder's content."""
-    rows = frame.coalesce(1) if single_file else frame
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-
-
-def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an export back as text; empty cells stay empty strings."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
-        .option("nullValue", "\u0000")
-        .option("enforceSchema", "false")
-        .csv(path)
-        .fillna("")
-    )
+def export_table(destination: str) -> str:
+    """Table name of an export destination: ``Daily Metrics`` -> ``export_daily_metrics``."""
+    return "export_" + re.sub(r"[^0-9a-z]+", "_", destination.lower()).strip("_")
 
 
 def export_report(
     spark: SparkSession,
     report: DataFrame,
-    export_dir: str,
+    warehouse: Warehouse,
     destination: str,
     single_file: bool = True,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> DataFrame:
-    """Export one report to ``<export_dir>/<destination>`` and return the rows written."""
-    path = f"{export_dir.rstrip('/')}/{destination}"
-    write_export(export_frame(report, null_tokens), path, single_file)
-    return read_export(spark, path, report.columns)
+    """Export one report to its destination and return the rows written.
+
+    The destination is a CSV table of the warehouse (``export_<name>``):
+    its folder holds the header and rows, and replacing the table replaces
+    exactly the files the catalog manages for it.
+    """
+    frame = export_frame(report, null_tokens)
+    rows = frame.coalesce(1) if single_file else frame
+    name = warehouse.name(export_table(destination))
+    rows.write.format("csv").options(**_CSV_OPTIONS).mode("overwrite").saveAsTable(name)
+    return spark.table(name).fillna("")
 
 
 def export_reports(
-    spark: SparkSession, warehouse: Warehouse, export_dir: str | None = None, single_file: bool = True
+    spark: SparkSession, warehouse: Warehouse, single_file: bool = True
 ) -> DataFrame:
     """Export the daily, weekly and product reports to their destinations.
 
-    Other folders under ``export_dir`` are untouched. Returns one row per
-    destination with the data rows written and the column count.
+    Other destinations are untouched. Returns one row per destination with
+    the data rows written and the column count.
     """
-    root = export_dir or warehouse.export_dir
-    if root is None:
-        raise ValueError("no export folder given")
     out = []
     for attr, destination in DESTINATIONS:
         report = spark.table(warehouse.name(getattr(warehouse, attr)))
         if attr != "product_report":
             report = report_in_order(report)
-        written = export_report(spark, report, root, destination, single_file)
+        written = export_report(spark, report, warehouse, destination, single_file)
         out.append((destination, written.count(), len(report.columns)))
     return spark.createDataFrame(out, "destination STRING, data_rows BIGINT, columns INT")

@@ -357,14 +357,11 @@ def run_load_requests(
 
 
 def refresh_all(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse: Warehouse | None = None,
-    export_dir: str | None = None,
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the scheduled range, rebuild the three reports and export them."""
     wh = _warehouse(spark, warehouse)
-    return refresh.refresh_all(spark, read_site_events(spark, source_dir), wh, export_dir=export_dir)
+    return refresh.refresh_all(spark, read_site_events(spark, source_dir), wh)
 
 
 def visitor_profile_upsert(

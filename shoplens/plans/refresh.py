@@ -25,7 +25,6 @@ def refresh_all(
     warehouse: Warehouse,
     start: str = S.DEFAULT_RANGE[0],
     end: str = S.DEFAULT_RANGE[1],
-    export_dir: str | None = None,
     ingested_at: dt.datetime | None = None,
     on_step: Step | None = None,
 ) -> DataFrame:
@@ -43,6 +42,6 @@ def refresh_all(
     step("weekly_built")
     reports.build_product_report(spark, warehouse)
     step("product_built")
-    summary = export.export_reports(spark, warehouse, export_dir)
+    summary = export.export_reports(spark, warehouse)
     step("exported")
     return summary

@@ -63,7 +63,6 @@ class Warehouse:
     product_report: str = "product_metrics_report"
     profiles: str = "visitor_profiles_current"
     country_history: str = "visitor_country_history"
-    export_dir: str | None = None
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -77,13 +76,11 @@ class Warehouse:
         return self.name(self.quarantine)
 
 
-def open_warehouse(
-    spark: SparkSession, database: str, location: str | None = None, export_dir: str | None = None
-) -> Warehouse:
+def open_warehouse(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
     """Create the database if missing (optionally at ``location``) and describe it."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-    return Warehouse(database=database, export_dir=export_dir)
+    return Warehouse(database=database)
 
 
 def scratch_warehouse(spark: SparkSession, prefix: str = "shoplens") -> Warehouse:
@@ -94,8 +91,7 @@ def scratch_warehouse(spark: SparkSession, prefix: str = "shoplens") -> Warehous
     """
     tag = uuid.uuid4().hex[:12]
     database = f"{prefix}_{tag}"
-    root = f"{shared_dir(spark)}/shoplens/{database}"
-    return open_warehouse(spark, database, f"{root}/tables", export_dir=f"{root}/exports")
+    return open_warehouse(spark, database, f"{shared_dir(spark)}/shoplens/{database}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
