@@ -114,21 +114,25 @@ def transaction_conflicts(loaded: DataFrame) -> DataFrame:
 def refund_without_purchase(loaded: DataFrame) -> DataFrame:
     """Per day: refunds, those with no matching purchase, and their value.
 
-    The purchase side is reduced to distinct transaction ids before the
-    join; the join is a left semi/anti style lookup by id.
+    Only purchase ids that also occur on a refund matter, so purchases are
+    first semi-joined with the refunds' distinct ids (refunds are few; at
+    run time adaptive execution broadcasts that side once it has measured
+    it) and only the matching ids are de-duplicated and joined back.
     """
     txn = F.col("ecommerce.transaction_id")
+    refunds = loaded.where(F.col("event_name") == F.lit(S.REFUND)).select(
+        F.col(S.PARTITION_COLUMN),
+        txn.alias("transaction_id"),
+        F.col("ecommerce.refund_value").alias("refund_value"),
+    )
+    refund_ids = refunds.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
     purchased = (
         loaded.where((F.col("event_name") == F.lit(S.PURCHASE)) & txn.isNotNull())
         .select(txn.alias("transaction_id"))
+        .join(refund_ids, on="transaction_id", how="left_semi")
         .distinct()
         .withColumn("_purchased", F.lit(True))
     )
-    refunds = loaded.where(F.col("event_name") == F.lit(S.REFUND)).select(
-        F.col(S.PARTITION_COLUMN),
-        txn.alias("transaction_id"),
-        F.col("ecommerce.refund_value").alias("refund_value"),
-    )
     matched = refunds.join(purchased, on="transaction_id", how="left")
     orphan = (
         F.col("transaction_id").isNull()
