@@ -71,6 +71,16 @@ def timestamp_micros(c: str | Column) -> Column:
     return F.unix_micros(_col(c))
 
 
+def day_spine(start: Column, end: Column) -> Column:
+    """Array of every DATE from ``start`` to ``end`` inclusive; empty when reversed.
+
+    ``sequence`` alone would count down for a reversed range.
+    """
+    return F.when(
+        start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))
+    ).otherwise(F.array().cast("array<date>"))
+
+
 def check_day(value: object, name: str = "day") -> dt.date:
     """Validate a ``yyyyMMdd`` argument and return its date, or raise ValueError."""
     if not isinstance(value, str) or not _DAY_RE.fullmatch(value):

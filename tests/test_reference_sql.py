@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import jobs
+from shoplens.plans import building_blocks, jobs
 from shoplens.plans.sql import reference_sql
 from tests.conftest import assert_same_rows, duckdb_rows
 
@@ -32,7 +32,7 @@ TIE_COLUMNS = {
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, name, folder):
     source_dir = request.getfixturevalue(folder)
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(building_blocks, name)
     sql = reference_sql()[name]
     result = job(spark, source_dir)
     if name in TIE_COLUMNS:
