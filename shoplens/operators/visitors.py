@@ -115,7 +115,9 @@ def identity_links(loaded: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs(loaded).unionByName(pairs(profiles)).distinct()
 
 
-def stitch_identities(links: DataFrame, checkpoint_every: int = 1, max_rounds: int = 100) -> DataFrame:
+def stitch_identities(
+    links: DataFrame, checkpoint_every: int = 1, max_rounds: int | None = None
+) -> DataFrame:
     """Connected components of pseudo ids joined through shared signed-in ids.
 
     Label propagation over the bipartite link graph: every pseudo id starts
@@ -126,11 +128,18 @@ def stitch_identities(links: DataFrame, checkpoint_every: int = 1, max_rounds: i
     link table, with the lineage cut by a reliable checkpoint so long chains
     do not grow the plan. A hot signed-in id (a shared device) is a skewed
     join key that adaptive execution splits.
+
+    Propagation always converges, within as many rounds as the longest
+    chain of links; ``max_rounds`` turns a longer run into an error instead
+    of a partial answer.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.select(VISITOR, "user_id").checkpoint()
     labels = links.select(VISITOR).distinct().withColumn("label", F.col(VISITOR)).checkpoint()
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
+        if max_rounds is not None and round_no >= max_rounds:
+            raise RuntimeError(f"identity groups still changing after {max_rounds} rounds")
         by_user = links.join(labels, on=VISITOR).groupBy("user_id").agg(
             F.min("label").alias("user_label")
         )
@@ -146,6 +155,7 @@ def stitch_identities(links: DataFrame, checkpoint_every: int = 1, max_rounds: i
             updated = updated.checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count() > 0
         labels = updated.drop("_changed")
+        round_no += 1
         if not changed:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
