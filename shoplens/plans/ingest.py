@@ -108,6 +108,25 @@ def quarantine_table_rows(shard_rows: DataFrame, ingested_at: dt.datetime) -> Da
     )
 
 
+def refused_row_filter(shards: list[str]) -> Column:
+    """Rows of the given shards whose event_date is not the shard's own day.
+
+    Written per shard as ``table_suffix = s AND (event_date IS NULL OR
+    event_date <> day)`` so both parts reach the Parquet reader: a row group
+    whose ``event_date`` statistics show only the shard's day is skipped
+    without being decoded, and most row groups hold only good rows. The
+    exact reason is decided afterwards on the rows that remain.
+    """
+    date = F.col("event_date")
+    condition = F.lit(False)
+    for shard in shards:
+        day = shard.removeprefix(S.INTRADAY_PREFIX)
+        condition = condition | (
+            (F.col(S.SHARD_COLUMN) == F.lit(shard)) & (date.isNull() | (date != F.lit(day)))
+        )
+    return condition
+
+
 def bootstrap_raw_table(spark: SparkSession, events: DataFrame, warehouse: Warehouse) -> bool:
     """Create the empty raw and quarantine tables unless they exist.
 
@@ -185,7 +204,7 @@ def replace_days(
 
     bad_shards = [s for s in shards.values() if counts.get(s, ShardCount(0, 0)).rows_bad]
     if bad_shards:
-        bad = shard_rows.where(F.col(S.SHARD_COLUMN).isin(bad_shards))
+        bad = events.where(refused_row_filter(bad_shards))
         overwrite_partitions(spark, quarantine_table_rows(bad, stamp), warehouse.quarantined)
     _notify(on_step, "quarantine_written")
 

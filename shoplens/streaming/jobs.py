@@ -24,9 +24,8 @@ from shoplens.operators.shards import rejection_reason
 from shoplens.sources.tables import (
     Warehouse,
     create_partitioned_table,
+    drop_partitions,
     overwrite_partitions,
-    replace_table,
-    table_exists,
 )
 from shoplens.streaming.common import (
     daily_shard_rows,
@@ -203,12 +202,15 @@ def start_product_report(
     table = warehouse.name(warehouse.product_report)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
+        updates = batch.persist().select(
             "Product_Name",
             F.coalesce("_revenue", F.lit(0)).cast("double").alias("Total_Revenue"),
             F.coalesce("_quantity", F.lit(0)).cast("bigint").alias("Total_Quantity_Sold"),
         )
-        upsert_by_key(batch.sparkSession, updates, table, ["Product_Name"])
+        try:
+            upsert_by_key(batch.sparkSession, updates, table, ["Product_Name"])
+        finally:
+            batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint_dir, trigger)
@@ -238,8 +240,11 @@ def start_profile_upsert(
     table = warehouse.name(warehouse.profiles)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(VISITOR, "_row.*", "snapshots")
-        upsert_by_key(batch.sparkSession, updates, table, [VISITOR])
+        updates = batch.persist().select(VISITOR, "_row.*", "snapshots")
+        try:
+            upsert_by_key(batch.sparkSession, updates, table, [VISITOR])
+        finally:
+            batch.unpersist()
 
     return _start(current.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir, trigger)
 
@@ -400,27 +405,61 @@ def start_sessionize(
     table = warehouse.name("visitor_sessions")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(VISITOR, "session_start", "session_end", "events")
-        if not table_exists(spark, table):
-            replace_table(spark, updates, table)
-            return
-        stored = spark.table(table)
-        u = updates.alias("u")
-        s = stored.alias("s")
-        overlapping = s.join(
-            u,
-            (F.col(f"s.{VISITOR}") == F.col(f"u.{VISITOR}"))
-            & (F.col("s.session_start") <= F.col("u.session_end"))
-            & (F.col("s.session_end") >= F.col("u.session_start")),
-        ).select(F.col(f"s.{VISITOR}").alias(VISITOR), F.col("s.session_start").alias("session_start"))
-        kept = stored.join(overlapping, [VISITOR, "session_start"], "left_anti")
-        replace_table(spark, kept.unionByName(updates), table)
+        batch.persist()
+        try:
+            merge_sessions_into(batch.sparkSession, batch, table)
+        finally:
+            batch.unpersist()
 
     writer = sessions.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint_dir, trigger)
 
 
+def _utc_day(c: str):
+    """DATE of a timestamp's UTC day, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def merge_sessions_into(spark: SparkSession, changed: DataFrame, table: str) -> None:
+    """Replace stored sessions that changed sessions overlap, rewriting only their days.
+
+    The sessions table is partitioned by the UTC day a session starts. A
+    changed session covers every stored session it overlaps, so those start
+    on the days the changed session spans; only those days are read,
+    recomputed and overwritten. The overwrite stages its files and swaps the
+    partitions in only after every task has read the old ones, and a
+    replayed batch recomputes the same days, so the merge is idempotent. A
+    day left with no session is dropped.
+    """
+    updates = changed.select(VISITOR, "session_start", "session_end", "events").withColumn(
+        "session_day", _utc_day("session_start")
+    )
+    spans = updates.select(
+        F.explode(F.sequence(_utc_day("session_start"), _utc_day("session_end"))).alias("d")
+    ).distinct()
+    days = [r["d"] for r in spans.collect()]
+    if not days:
+        return
+    create_partitioned_table(spark, table, updates, "session_day")
+    stored = spark.table(table).where(F.col("session_day").isin(days))
+    s, u = stored.alias("s"), updates.alias("u")
+    overlapping = s.join(
+        u,
+        (F.col(f"s.{VISITOR}") == F.col(f"u.{VISITOR}"))
+        & (F.col("s.session_start") <= F.col("u.session_end"))
+        & (F.col("s.session_end") >= F.col("u.session_start")),
+    ).select(F.col(f"s.{VISITOR}").alias(VISITOR), F.col("s.session_start").alias("session_start"))
+    kept = stored.join(overlapping, [VISITOR, "session_start"], "left_anti")
+    rows = kept.unionByName(updates).persist()
+    try:
+        present = {r["session_day"] for r in rows.select("session_day").distinct().collect()}
+        if present:
+            overwrite_partitions(spark, rows, table)
+    finally:
+        rows.unpersist()
+    drop_partitions(spark, table, "session_day", [d for d in days if d not in present])
+
+
 def stream_sessions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return spark.table(warehouse.name("visitor_sessions"))
+    return spark.table(warehouse.name("visitor_sessions")).drop("session_day")
 
