@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -523,6 +523,37 @@ def reload_changed_days(
     )
 
 
+@dataclass
+class RequestPlan:
+    """What one logged request does: the days it names, loads and empties."""
+
+    request_id: int
+    mode: str
+    days: list[dt.date] | None = None
+    empties_missing: bool = False
+    accepted: bool = False
+    loaded: set[dt.date] = field(default_factory=set)
+    emptied: set[dt.date] = field(default_factory=set)
+
+
+def _request_days(row) -> tuple[list[dt.date], bool]:
+    """The days a request names, and whether days without a shard are emptied.
+
+    Raises ``ValueError`` for a request its job would refuse before writing.
+    """
+    mode = row["mode"]
+    if mode == "day":
+        return [check_day(row["start_date"])], False
+    if mode in ("range", "backfill"):
+        first, last = check_day(row["start_date"], "start"), check_day(row["end_date"], "end")
+        return days_between(first, last), mode == "range"
+    if mode == "dates":
+        if row["dates"] is None:
+            raise LoadError("no list of days given")
+        return sorted({d for d in (try_day(e) for e in row["dates"]) if d is not None}), False
+    raise LoadError(f"unknown mode {mode!r}")
+
+
 def run_load_requests(
     spark: SparkSession,
     events: DataFrame,
@@ -533,45 +564,63 @@ def run_load_requests(
     """Run logged load requests in order of ``requested_at``, then ``request_id``.
 
     Each request runs by its mode (``day``, ``range``, ``dates``,
-    ``backfill``). A request that fails validation is ``rejected`` and
-    changes nothing (``LoadError`` and other ``ValueError`` raised before
-    writing); others are ``done``. The request log is a control
-    table (one row per job), so it is read to the driver to schedule them.
+    ``backfill``) with that job's rules. A request its job would refuse
+    (an invalid or NULL date, a ``day`` without a daily shard, a NULL list,
+    an unknown mode) is ``rejected`` and changes nothing; others are
+    ``done``, with the days they loaded and, for ranges, emptied.
+
+    Every request reads the same source, and a load replaces whole days with
+    the same rows whenever it runs, so the table after the requests in order
+    is the table after one pass: every day loaded by an accepted request is
+    replaced from its shard and every day a range empties is dropped (a day
+    without a shard can never have been loaded in between). The requests
+    are therefore planned first from one count of all requested shards and
+    applied in a single load. The request log is a control table, read to
+    the driver to plan the runs.
     """
     log = requests.select(
         "request_id", "requested_at", "mode", "start_date", "end_date", "dates"
     ).orderBy("requested_at", "request_id").collect()
-    out = []
+    plans = []
     for r in log:
-        mode = r["mode"]
+        plan = RequestPlan(r["request_id"], r["mode"])
         try:
-            if mode == "day":
-                status = load_day(spark, events, warehouse, r["start_date"], ingested_at)
-            elif mode == "range":
-                status = load_range(
-                    spark, events, warehouse, r["start_date"], r["end_date"], ingested_at
-                )
-            elif mode == "dates":
-                status = load_dates(spark, events, warehouse, r["dates"], ingested_at)
-            elif mode == "backfill":
-                status = backfill_range(
-                    spark, events, warehouse, r["start_date"], r["end_date"], ingested_at
-                )
-            else:
-                raise LoadError(f"unknown mode {mode!r}")
+            plan.days, plan.empties_missing = _request_days(r)
         except ValueError:
-            out.append((r["request_id"], mode, "rejected", 0, 0))
+            pass
+        plans.append(plan)
+    wanted = sorted({day_text(d) for p in plans for d in p.days or []})
+    counts = count_shards(events.where(F.col(S.SHARD_COLUMN).isin(wanted))) if wanted else {}
+    for plan in plans:
+        if plan.days is None:
+            continue
+        with_shard = {d for d in plan.days if day_text(d) in counts}
+        if plan.mode == "day" and not with_shard:
             continue
-        statuses = [s["status"] for s in status.select("status").collect()]
-        out.append(
-            (
-                r["request_id"],
-                mode,
-                "done",
-                sum(1 for s in statuses if s == "loaded"),
-                sum(1 for s in statuses if s == "emptied"),
-            )
+        plan.accepted = True
+        plan.loaded = with_shard
+        if plan.empties_missing:
+            plan.emptied = set(plan.days) - with_shard
+
+    loaded = set().union(*(p.loaded for p in plans))
+    emptied = set().union(*(p.emptied for p in plans))
+    if loaded or emptied:
+        replace_days(
+            spark,
+            events,
+            warehouse,
+            {d: day_text(d) for d in sorted(loaded)},
+            F.col(S.SHARD_COLUMN).isin([day_text(d) for d in sorted(loaded)]),
+            empty_days=emptied,
+            ingested_at=ingested_at,
+            counts=counts,
         )
+    out = [
+        (p.request_id, p.mode, "done", len(p.loaded), len(p.emptied))
+        if p.accepted
+        else (p.request_id, p.mode, "rejected", 0, 0)
+        for p in plans
+    ]
     return spark.createDataFrame(
         out, "request_id BIGINT, mode STRING, status STRING, days_loaded BIGINT, days_emptied BIGINT"
     )

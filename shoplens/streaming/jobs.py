@@ -202,15 +202,15 @@ def start_product_report(
     table = warehouse.name(warehouse.product_report)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.persist().select(
+        updates = batch.select(
             "Product_Name",
             F.coalesce("_revenue", F.lit(0)).cast("double").alias("Total_Revenue"),
             F.coalesce("_quantity", F.lit(0)).cast("bigint").alias("Total_Quantity_Sold"),
-        )
+        ).persist()
         try:
             upsert_by_key(batch.sparkSession, updates, table, ["Product_Name"])
         finally:
-            batch.unpersist()
+            updates.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(process)
     return _start(writer, checkpoint_dir, trigger)
@@ -240,11 +240,11 @@ def start_profile_upsert(
     table = warehouse.name(warehouse.profiles)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.persist().select(VISITOR, "_row.*", "snapshots")
+        updates = batch.select(VISITOR, "_row.*", "snapshots").persist()
         try:
             upsert_by_key(batch.sparkSession, updates, table, [VISITOR])
         finally:
-            batch.unpersist()
+            updates.unpersist()
 
     return _start(current.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir, trigger)
 

@@ -269,3 +269,41 @@ def test_changed_days_reload(spark, wh, golden):
         (dt.date(2021, 1, 6), 0, 3)
     ]
     assert raw_count(spark, wh) == 16
+
+
+def _one_by_one(spark, events, wh, requests):
+    """Apply each request with its own job, in order, as the log describes."""
+    out = {}
+    for r in requests.orderBy("requested_at", "request_id").collect():
+        try:
+            if r["mode"] == "day":
+                status = ingest.load_day(spark, events, wh, r["start_date"])
+            elif r["mode"] == "range":
+                status = ingest.load_range(spark, events, wh, r["start_date"], r["end_date"])
+            elif r["mode"] == "dates":
+                status = ingest.load_dates(spark, events, wh, r["dates"])
+            elif r["mode"] == "backfill":
+                status = ingest.backfill_range(spark, events, wh, r["start_date"], r["end_date"])
+            else:
+                raise ingest.LoadError(r["mode"])
+        except ValueError:
+            out[r["request_id"]] = ("rejected", 0, 0)
+            continue
+        kinds = [s["status"] for s in status.collect()]
+        out[r["request_id"]] = ("done", kinds.count("loaded"), kinds.count("emptied"))
+    return out
+
+
+def test_request_log_equals_running_requests_one_by_one(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/site_events.parquet")
+    requests = spark.read.parquet(f"{small_dir}/load_requests.parquet")
+    together, apart = scratch_warehouse(spark), scratch_warehouse(spark)
+    result = {
+        r["request_id"]: (r["status"], r["days_loaded"], r["days_emptied"])
+        for r in ingest.run_load_requests(spark, events, together, requests).collect()
+    }
+    assert result == _one_by_one(spark, events, apart, requests)
+    for table in ("raw", "quarantined"):
+        a = spark.table(getattr(together, table)).drop("ingestion_timestamp")
+        b = spark.table(getattr(apart, table)).drop("ingestion_timestamp")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
