@@ -1,6 +1,7 @@
 """Load scenarios on hand-built shards: idempotency, emptied days, failures, restarts.
 
-The golden rows split by day into four shards of 6, 3, 4 and 3 rows.
+The golden rows split by day into four shards of 6, 3, 4 and 3 rows. All rows,
+including the ones with wrong or malformed dates, are made up for the tests.
 """
 
 from __future__ import annotations
@@ -157,6 +158,7 @@ def test_extra_source_columns_are_refused_before_writing(spark, wh, golden):
 
 
 def test_bad_dates_are_quarantined_with_reasons(spark, wh, golden):
+    # made-up malformed and missing dates
     bad = events_frame(
         spark,
         [
