@@ -309,3 +309,18 @@ def test_request_log_equals_running_requests_one_by_one(spark, small_dir):
         a = spark.table(getattr(together, table)).drop("ingestion_timestamp")
         b = spark.table(getattr(apart, table)).drop("ingestion_timestamp")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incremental_report_rewrites_only_listed_days(spark, wh, golden):
+    ingest.load_range(spark, golden, wh, FIRST, LAST)
+    reports.build_daily_report(spark, wh)
+    ingest.delete_dates(spark, wh, "20210106")
+    stale = {r["Report_Date"] for r in reports.refresh_daily_report_days(
+        spark, wh, [dt.date(2021, 1, 3)]
+    ).collect()}
+    assert dt.date(2021, 1, 6) in stale
+    fresh = reports.refresh_daily_report_days(spark, wh, [dt.date(2021, 1, 6)])
+    assert fresh.columns[0] == "Report_Date"
+    assert {r["Report_Date"] for r in fresh.collect()} == {
+        dt.date(2020, 12, 31), dt.date(2021, 1, 3), dt.date(2021, 1, 4)
+    }
