@@ -52,6 +52,7 @@ def loaded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
+    """The given warehouse, or a new scratch one under the shared folder."""
     return warehouse if warehouse is not None else scratch_warehouse(spark)
 
 
@@ -88,10 +89,12 @@ def enrich_events(
 
 
 def unnest_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per item of every loaded event, with the event's identifying fields."""
     return pages.unnest_items(loaded(spark, source_dir))
 
 
 def flatten_event_params(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per event parameter of every loaded event."""
     return pages.flatten_event_params(loaded(spark, source_dir))
 
 
@@ -102,6 +105,7 @@ def dedupe_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: exact repeated rows and the revenue they add."""
     return quality.duplicate_event_report(loaded(spark, source_dir))
 
 
@@ -114,73 +118,90 @@ def daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ISO-week report computed straight from the source, without tables."""
     return metrics.weekly_report(loaded(spark, source_dir))
 
 
 def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product report computed straight from the source, without tables."""
     return products.product_report(loaded(spark, source_dir))
 
 
 def monthly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The business measures per calendar month."""
     return metrics.monthly_report(loaded(spark, source_dir))
 
 
 def daily_metrics_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The business measures per day and visitor country."""
     return metrics.by_country(loaded(spark, source_dir))
 
 
 def daily_metrics_by_device_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The business measures per day and device category."""
     return metrics.by_device_category(loaded(spark, source_dir))
 
 
 def daily_metrics_by_traffic_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The business measures per day and traffic source / medium."""
     return metrics.by_traffic_source(loaded(spark, source_dir))
 
 
 def product_metrics_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product revenue and quantity per day and product name."""
     return products.product_daily(loaded(spark, source_dir))
 
 
 def product_metrics_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product revenue and quantity per ISO week and product name."""
     return products.product_weekly(loaded(spark, source_dir))
 
 
 def product_metrics_by_item_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product totals per item id, with its name variants and unnamed items."""
     return products.product_by_item_id(loaded(spark, source_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue, ranked."""
     return products.top_products(product_report(spark, source_dir), n)
 
 
 def product_metrics_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase items per category of the catalog's latest row for their id."""
     return products.product_by_category(
         loaded(spark, source_dir), read_product_catalog(spark, source_dir)
     )
 
 
 def product_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunded revenue, quantity and refund transactions per product name."""
     return products.product_refunds(loaded(spark, source_dir))
 
 
 def item_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names that differ only in case, spacing or Unicode form."""
     return products.item_name_variants(loaded(spark, source_dir))
 
 
 def unknown_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchased item ids missing from the catalog, with their revenue."""
     return products.unknown_items(loaded(spark, source_dir), read_product_catalog(spark, source_dir))
 
 
 def transaction_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction ids recorded on more than one purchase row."""
     good = shards.good_rows(read_site_events(spark, source_dir))
     return quality.transaction_conflicts(good)
 
 
 def refund_without_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: refunds whose transaction has no purchase."""
     return quality.refund_without_purchase(loaded(spark, source_dir))
 
 
 def reconcile_weekly_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weekly report checked against sums and maxima of its days."""
     events = loaded(spark, source_dir)
     return quality.reconcile_weekly_daily(
         metrics.daily_report(events), metrics.weekly_report(events)
@@ -188,14 +209,17 @@ def reconcile_weekly_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_product_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: order revenue against item revenue."""
     return quality.reconcile_product_revenue(loaded(spark, source_dir))
 
 
 def late_event_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: how late events arrived after they happened."""
     return quality.late_event_report(loaded(spark, source_dir))
 
 
 def heavy_visitors_daily(spark: SparkSession, source_dir: str, share: float = 0.05) -> DataFrame:
+    """Visitor ids holding at least ``share`` of a day's events."""
     return quality.heavy_visitors_daily(loaded(spark, source_dir), share)
 
 
@@ -203,22 +227,27 @@ def heavy_visitors_daily(spark: SparkSession, source_dir: str, share: float = 0.
 
 
 def history_new_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: visitors seen for the first time ever, and returning ones."""
     return visitors.history_new_returning(loaded(spark, source_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per first-seen week: visitors active in each later week."""
     return visitors.weekly_retention(loaded(spark, source_dir))
 
 
 def daily_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: visitors reaching item view, cart, checkout and purchase."""
     return visitors.daily_funnel(loaded(spark, source_dir))
 
 
 def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visitor: purchases, orders, revenue, refunds and purchase dates."""
     return visitors.customer_lifetime_value(loaded(spark, source_dir))
 
 
 def user_identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Browser ids grouped into one person through shared signed-in ids."""
     links = visitors.identity_links(
         loaded(spark, source_dir), read_visitor_profiles(spark, source_dir)
     )
@@ -226,24 +255,29 @@ def user_identity_stitching(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sessions_by_ga_session_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per visit by the collector's session id."""
     return sessions.sessions_by_ga_session_id(loaded(spark, source_dir))
 
 
 def session_conversion_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: visits by session id and the share with a purchase."""
     return sessions.session_conversion_daily(loaded(spark, source_dir))
 
 
 def sessionize_by_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor sessions split by 30 minutes without an event."""
     return sessions.sessionize_by_inactivity(loaded(spark, source_dir))
 
 
 def daily_page_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and page path: views and distinct visitors."""
     return pages.daily_page_views(loaded(spark, source_dir))
 
 
 def catalog_as_of(
     spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_CATALOG_TIME
 ) -> DataFrame:
+    """The catalog row in force for each item at ``as_of``."""
     return catalog.catalog_as_of(read_product_catalog(spark, source_dir), as_of)
 
 
@@ -251,18 +285,22 @@ def catalog_as_of(
 
 
 def approx_daily_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: estimated distinct visitors and orders."""
     return approx.approx_daily_unique(loaded(spark, source_dir))
 
 
 def approx_weekly_unique_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ISO week: visitor estimates merged from daily sketches."""
     return approx.approx_weekly_unique(loaded(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: approximate median, 90th and 99th percentile order value."""
     return approx.approx_order_value_quantiles(loaded(spark, source_dir))
 
 
 def approx_top_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names selling at least 1% of all units."""
     return approx.heavy_products_by_quantity(loaded(spark, source_dir))
 
 
@@ -285,6 +323,7 @@ def load_day(
     warehouse: Warehouse | None = None,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
+    """Replace one day of the raw table from its daily shard."""
     wh = _warehouse(spark, warehouse)
     return ingest.load_day(spark, read_site_events(spark, source_dir), wh, day, ingested_at)
 
@@ -297,6 +336,7 @@ def load_range(
     warehouse: Warehouse | None = None,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
+    """Replace every day of a range in one pass; days without a shard are emptied."""
     wh = _warehouse(spark, warehouse)
     return ingest.load_range(
         spark, read_site_events(spark, source_dir), wh, start, end, ingested_at
@@ -310,6 +350,7 @@ def load_dates(
     warehouse: Warehouse | None = None,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
+    """Load a list of days, reporting each entry's status."""
     wh = _warehouse(spark, warehouse)
     days = DEFAULT_DATE_LIST if entries is None else entries
     return ingest.load_dates(spark, read_site_events(spark, source_dir), wh, days, ingested_at)
@@ -323,6 +364,7 @@ def backfill_range(
     warehouse: Warehouse | None = None,
     ingested_at: dt.datetime | None = None,
 ) -> DataFrame:
+    """Load each day of a range that has a shard; missing days are left alone."""
     wh = _warehouse(spark, warehouse)
     return ingest.backfill_range(
         spark, read_site_events(spark, source_dir), wh, start, end, ingested_at
@@ -335,6 +377,7 @@ def append_shard(
     day: str = "20201215",
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
+    """Append one daily shard's good rows, keeping duplicates."""
     wh = _warehouse(spark, warehouse)
     return ingest.append_shard(spark, read_site_events(spark, source_dir), wh, day)
 
@@ -342,6 +385,7 @@ def append_shard(
 def intraday_upsert(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
+    """Keep each day from its daily shard, or its intraday shard until then."""
     wh = _warehouse(spark, warehouse)
     return ingest.intraday_upsert(spark, read_site_events(spark, source_dir), wh)
 
