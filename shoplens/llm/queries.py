@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages
+from shoplens.llm import fingerprints, languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages, surrogates
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,24 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("sha", "whole_sha").alias("kept_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it are an edited version and the next document."""
+    return fingerprints.compare_edits(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text("fingerprint").alias("fingerprint"),
+        fingerprints.as_text("edited_fingerprint").alias("edited_fingerprint"),
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
+def surrogate_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates.
+
+    The key comes from the setting ``spark.shoplens.surrogateKey`` unless
+    given, and is a fixed public one if neither is set.
+    """
+    key = key or spark.conf.get("spark.shoplens.surrogateKey", "public key for trials")
+    return surrogates.replace_entities(_table(spark, sf_dir, "documents").select("doc_id", "text"), key)
