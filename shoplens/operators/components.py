@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     a, b = F.col(left), F.col(right)
     stars = links.where(a != b).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")
-    ).distinct().checkpoint()
+    ).checkpoint()
     before = None
     while True:
         state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         others = moved.join(least, "node").where(F.col("parent") != F.col("least")).select(
             F.col("parent").alias("node"), F.col("least").alias("parent")
         )
-        stars = least.select("node", F.col("least").alias("parent")).unionByName(others).distinct().checkpoint()
+        stars = least.select("node", F.col("least").alias("parent")).unionByName(others).checkpoint()
     members = stars.select("node", F.col("parent").alias("component"))
     return members.unionByName(
         stars.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()
