@@ -17,6 +17,8 @@ from shoplens.llm import near_documents, packing, quality, repeated_passages, su
 from shoplens.sources.tables import shared_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Somewhat less than fifty words take.
+PASSAGE_BYTES = 250
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur more than once.
+    """Remove passages of ``PASSAGE_BYTES`` or more that occur more than once.
 
     A character that is cut in two goes wholly. Documents that lose all their
     text stay as empty ones.
     """
     docs = docs.select(COLUMNS).withColumn("key", repeated_passages.text_key())
-    changed = repeated_passages.remove_repeats(docs).select("key", F.decode(F.col("kept"), "UTF-8").alias("kept"))
+    changed = repeated_passages.remove_repeats(docs, PASSAGE_BYTES).select("key", repeated_passages.as_text(F.col("kept")).alias("kept"))
     text = F.coalesce("kept", "text")
     return docs.join(changed, "key", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 

@@ -126,33 +126,39 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     set_key = ["n_shingles", "key", "key2"]
     nodes = rows.where(F.col("n_shingles") > 0).groupBy(*set_key).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     nodes = nodes.where(F.col("node").isNotNull()).checkpoint()
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    member = F.struct("node", "n_shingles")
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = banded.join(shared, "bucket").select("bucket", "node", "low").checkpoint()
-    candidates = members.select("node").distinct()
+    members = banded.join(shared.select("bucket"), "bucket").select("bucket", member.alias("member")).checkpoint()
+    candidates = members.select("member.node").distinct()
     texts = texts.join(candidates, F.col("doc_id") == F.col("node")).select("node", "text").distinct().checkpoint()
     linked = _linked(size, percent)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(stars: DataFrame) -> DataFrame:
+        """The links among (member, centre) pairs; sets of too different size need no look."""
+        few, many = (f("member.n_shingles", "centre.n_shingles") for f in (F.least, F.greatest))
+        pairs = stars.where((F.col("member.node") != F.col("centre.node")) & (100 * few >= percent * many)).select(
+            F.greatest("member.node", "centre.node").alias("left"), F.least("member.node", "centre.node").alias("right")
+        )
         left = texts.select(F.col("node").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("node").alias("right"), F.col("text").alias("right_text"))
-        return pairs.distinct().join(left, "left").join(right, "right").where(linked("left_text", "right_text")).select("left", "right")
+        linked_pairs = pairs.distinct().join(left, "left").join(right, "right").where(linked("left_text", "right_text"))
+        return linked_pairs.select("left", "right").checkpoint()
 
-    links = confirmed(members.where("node > low").select(F.col("node").alias("left"), F.col("low").alias("right"))).checkpoint()
+    links = confirmed(members.join(members.groupBy("bucket").agg(F.min("member").alias("centre")), "bucket"))
     groups = connected_components(links, "left", "right")
     turn = 0
     while True:
         turn += 1
-        grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        grouped = members.join(groups, F.col("member.node") == F.col("node"), "left").select(
+            "bucket", "member", F.coalesce("component", "member.node").alias("component")
+        )
         # another centre each time, drawn by hash
-        draw = F.struct(F.xxhash64("node", "bucket", F.lit(turn)), "node", "component")
+        draw = F.struct(F.xxhash64("member.node", "bucket", F.lit(turn)), "member", "component")
         centres = grouped.groupBy("bucket").agg(
-            F.min("component").alias("first"), F.max("component").alias("last"), F.min(draw).alias("centre")
-        ).where("first < last")
-        pairs = grouped.join(centres, "bucket").where(F.col("component") != F.col("centre.component")).select(
-            F.greatest("node", "centre.node").alias("left"), F.least("node", "centre.node").alias("right")
-        )
-        new = confirmed(pairs).checkpoint()
+            F.min("component").alias("first"), F.max("component").alias("last"), F.min(draw).alias("drawn")
+        ).where("first < last").select("bucket", "drawn.member", "drawn.component").toDF("bucket", "centre", "centre_component")
+        new = confirmed(grouped.join(centres, "bucket").where("component != centre_component"))
         if new.isEmpty():
             break
         links = links.unionByName(new)

@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.text_batches import Substrings, chunks
 from shoplens.sources.tables import ensure_checkpoint_dir
@@ -175,6 +177,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
 
+def as_text(kept: Column) -> Column:
+    """Kept bytes as text, without what is left of characters that were cut in two."""
+
+    @F.pandas_udf(T.StringType())
+    def whole(some: pd.Series) -> pd.Series:
+        return some.map(lambda x: bytes(x).decode("utf-8", "ignore"))
+
+    return whole(kept)
+
+
 def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """What is left of each text that holds a repeated string.
 
