@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.tables import ensure_checkpoint_dir
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """The smallest node reachable from every linked node: (node, component).
@@ -33,6 +35,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
+        stars = stars.coalesce(state[0] // LINKS_PER_TASK + 1)  # a small table then needs no shuffle
         least = stars.groupBy("node").agg(F.min("parent").alias("least"))
         moved = stars.join(least.withColumnRenamed("node", "parent"), "parent", "left").select(
             "node", F.coalesce("least", "parent").alias("parent")
