@@ -12,14 +12,11 @@ Everything is column expressions, so the work stays in Spark's generated code.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACES = 32
-#: Exponential draws of a word, from which all its places take theirs.
-DRAWS = 16
 #: Rows of a group of neighbouring documents, and groups at most.
 GROUP_ROWS, GROUPS = 2000, 10_000
 
@@ -30,15 +27,17 @@ def _uniform(bits: Column, first: int, width: int) -> Column:
     return (part + F.lit(0.5)) / F.lit(float(1 << width))
 
 
-def _pairs() -> list[tuple[int, int, int, int]]:
-    """For each place four different exponential draws: two that add up to its first gamma, two for its second."""
-    pairs = list(combinations(range(DRAWS), 2))
-    out = []
-    for k in range(PLACES):
-        one = pairs[37 * k % len(pairs)]
-        other = next(x for x in pairs[11 * k % len(pairs) :] + pairs if not set(x) & set(one))
-        out.append(one + other)
-    return out
+def _draw(word: Column, log_weight: Column, place: int) -> Column:
+    """The logarithm of what a word of this weight bids for a place; the least bid wins.
+
+    Equal bids come from the same word at the same sampled weight only. The
+    logarithm of a weight of 0 is NULL, and so is the bid.
+    """
+    one, two = F.xxhash64(word, F.lit(2 * place)), F.xxhash64(word, F.lit(2 * place + 1))
+    step = -F.log(_uniform(one, 0, 21) * _uniform(one, 21, 21))
+    shift = _uniform(one, 42, 22)
+    level = F.floor(log_weight / step + shift)
+    return F.log(-F.log(_uniform(two, 0, 32) * _uniform(two, 32, 32))) - step * (level - shift + 1)
 
 
 def sampled(counts: DataFrame, keys: list[str], word: str, weights: dict[str, str]) -> DataFrame:
@@ -47,30 +46,14 @@ def sampled(counts: DataFrame, keys: list[str], word: str, weights: dict[str, st
     ``counts`` has a row for each key and word with its weights; a weight of 0
     means that the bag lacks the word. ``weights`` maps each weight column to
     the name of its fingerprint, an array of ``PLACES`` numbers.
-
-    A word bids for each place by its weight and three random numbers of its
-    own, two gammas and a shift, and the least bid wins. Equal bids come from
-    the same word at the same sampled weight only. Sums of two exponential
-    draws are gamma-distributed, so places share a few draws in ever other
-    pairs: each place keeps its exact distribution at a fraction of the work.
     """
-    hashed = [F.xxhash64(word, F.lit(k)) for k in range(DRAWS // 2 + -(-PLACES // 3))]
-    draws = {f"draw_{k}": -F.log(_uniform(hashed[k // 2], 32 * (k % 2), 32)) for k in range(DRAWS)}
-    shifts = {f"shift_{k}": _uniform(hashed[DRAWS // 2 + k // 3], 21 * (k % 3), 21) for k in range(PLACES)}
-    gammas = {}
-    for k, (a, b, c, d) in enumerate(_pairs()):
-        gammas[f"step_{k}"] = F.col(f"draw_{a}") + F.col(f"draw_{b}")
-        gammas[f"race_{k}"] = F.log(F.col(f"draw_{c}") + F.col(f"draw_{d}"))
-    logs = {f"log_{name}": F.log(F.col(weight)) for weight, name in weights.items()}
-    words = counts.withColumns(draws | shifts | logs).withColumns(gammas)
-
-    def bid(name: str, k: int) -> Column:
-        step, shift = F.col(f"step_{k}"), F.col(f"shift_{k}")
-        return F.col(f"race_{k}") - step * (F.floor(F.col(f"log_{name}") / step + shift) - shift + 1)
-
-    # the logarithm of a weight of 0 is NULL, and so is its bid
-    won = words.groupBy(*keys).agg(*[F.min(bid(name, k)).alias(f"{name}_{k}") for name in weights.values() for k in range(PLACES)])
-    return won.select(
+    logs = counts.withColumns({f"log_{name}": F.log(F.col(weight)) for weight, name in weights.items()})
+    bids = [
+        F.min(_draw(F.col(word), F.col(f"log_{name}"), k)).alias(f"{name}_{k}")
+        for name in weights.values()
+        for k in range(PLACES)
+    ]
+    return logs.groupBy(*keys).agg(*bids).select(
         *keys,
         *[
             F.array(*[F.xxhash64(f"{name}_{k}").bitwiseAND(F.lit(0xFFFF)) for k in range(PLACES)]).alias(name)

@@ -160,7 +160,7 @@ def near_duplicates(
         .applyInPandas(_compare(threshold), "node long, links long, reached long").checkpoint()
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select("node", "reached"), "node", "reached")
+    groups = connected_components(found.select("node", "reached").distinct(), "node", "reached")
     nodes = distinct.select("label", "vector", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
     return rows.join(nodes, ["label", "vector"], "left").select(
         "vec_id",
