@@ -1,12 +1,14 @@
 """Run a job from the command line.
 
     python -m shoplens JOB --source DIR [--database DB --location PATH]
+                           [--day DAY | --start DAY --end DAY | --days DAY,DAY,...]
                            [--output PATH --format parquet|csv|show]
 
 ``JOB`` is a function of ``shoplens.plans.jobs`` (for example ``load_range``,
 ``refresh_all`` or ``daily_metrics_by_country``). Jobs that maintain tables
 use the named database (created at ``--location`` if missing), or a scratch
-warehouse under ``spark.checkpoint.dir`` when none is named. The job's
+warehouse under ``spark.checkpoint.dir`` when none is named. Days are
+``yyyyMMdd``; a job that doesn't take the given ones refuses to run. The job's
 result is shown, or written to ``--output`` (which must not exist yet).
 """
 
@@ -35,14 +37,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--source", required=True, help="folder holding the source tables")
     parser.add_argument("--database", help="warehouse database for table-maintaining jobs")
     parser.add_argument("--location", help="folder for the database if it is created")
+    parser.add_argument("--day", help="the day to load")
+    parser.add_argument("--start", help="first day of a range")
+    parser.add_argument("--end", help="last day of a range")
+    parser.add_argument("--days", dest="entries", type=lambda x: x.split(","), help="a list of days")
     parser.add_argument("--output", help="write the job's result here")
     parser.add_argument("--format", default="show", choices=["show", "parquet", "csv"])
     args = parser.parse_args(argv)
+    params = inspect.signature(getattr(jobs, args.job)).parameters
+    given = {x: getattr(args, x) for x in ("day", "start", "end", "entries") if getattr(args, x) is not None}
+    if unknown := [x for x in given if x not in params]:
+        parser.error(f"{args.job} doesn't take {', '.join(unknown)}")
 
     spark = SparkSession.builder.appName(f"shoplens-{args.job}").getOrCreate()
     job = getattr(jobs, args.job)
-    kwargs = {}
-    params = inspect.signature(job).parameters
+    kwargs = dict(given)
     if args.database and "warehouse" in params:
         kwargs["warehouse"] = open_warehouse(spark, args.database, args.location)
     result = job(spark, args.source, **kwargs)

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.components import connected_components
 from shoplens import schema as S
 from shoplens.functions.dates import parse_day, week_start
 from shoplens.functions.money import money_sum, safe_divide
-from shoplens.sources.tables import ensure_checkpoint_dir
 
 VISITOR = "user_pseudo_id"
 
@@ -115,49 +115,19 @@ def identity_links(loaded: DataFrame, profiles: DataFrame) -> DataFrame:
     return pairs(loaded).unionByName(pairs(profiles)).distinct()
 
 
-def stitch_identities(
-    links: DataFrame, checkpoint_every: int = 1, max_rounds: int | None = None
-) -> DataFrame:
+def stitch_identities(links: DataFrame) -> DataFrame:
     """Connected components of pseudo ids joined through shared signed-in ids.
 
-    Label propagation over the bipartite link graph: every pseudo id starts
-    with itself as label; each round, a signed-in id takes the least label
-    of its pseudo ids and each pseudo id the least label of its signed-in
-    ids. It stops when no label changes; the label is then the least pseudo
-    id of the component. Each round is two aggregate-and-join steps over the
-    link table, with the lineage cut by a reliable checkpoint so long chains
-    do not grow the plan. A hot signed-in id (a shared device) is a skewed
-    join key that adaptive execution splits.
-
-    Propagation always converges, within as many rounds as the longest
-    chain of links; ``max_rounds`` turns a longer run into an error instead
-    of a partial answer.
+    A component's person_id is its least pseudo id. The rounds grow with the
+    logarithm of the longest chain of links.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.select(VISITOR, "user_id").checkpoint()
-    labels = links.select(VISITOR).distinct().withColumn("label", F.col(VISITOR)).checkpoint()
-    round_no = 0
-    while True:
-        if max_rounds is not None and round_no >= max_rounds:
-            raise RuntimeError(f"identity groups still changing after {max_rounds} rounds")
-        by_user = links.join(labels, on=VISITOR).groupBy("user_id").agg(
-            F.min("label").alias("user_label")
-        )
-        proposed = links.join(by_user, on="user_id").groupBy(VISITOR).agg(
-            F.min("user_label").alias("new_label")
-        )
-        updated = labels.join(proposed, on=VISITOR, how="left").select(
-            VISITOR,
-            F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_changed"),
-        )
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count() > 0
-        labels = updated.drop("_changed")
-        round_no += 1
-        if not changed:
-            break
+    # the prefixes keep the two kinds of id apart and sort pseudo ids first
+    pairs = links.select(
+        F.concat(F.lit("p:"), F.col(VISITOR)).alias("pseudo"), F.concat(F.lit("u:"), F.col("user_id")).alias("user")
+    )
+    labels = connected_components(pairs, "pseudo", "user").where(F.col("node").startswith("p:")).select(
+        F.substring("node", 3, 1 << 30).alias(VISITOR), F.substring("component", 3, 1 << 30).alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, on="label").select(
         VISITOR, F.col("label").alias("person_id"), "group_size"

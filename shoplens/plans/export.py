@@ -9,10 +9,9 @@ its place. Numbers use Spark's text form, which may be exponent notation
 ``yyyy-MM-dd``; NaN is blanked like NULL.
 
 Each destination is a CSV table of the warehouse, replaced on every export;
-its folder holds the header and rows. By default the rows go to one file in
-sorted order. With ``single_file=False`` the sort runs range-partitioned
-across the cluster and the part files, read in name order, hold the rows in
-order.
+its folder holds the header and rows. The sort runs range-partitioned across
+the cluster, and the part files, read in name order, hold the rows in order.
+With ``single_file=True`` one task sorts and writes all rows to one file.
 """
 
 from __future__ import annotations
@@ -38,6 +37,7 @@ DESTINATIONS = (
 
 _CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "emptyValue": "",
@@ -77,7 +77,7 @@ def export_report(
     report: DataFrame,
     warehouse: Warehouse,
     destination: str,
-    single_file: bool = True,
+    single_file: bool = False,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
 ) -> DataFrame:
     """Export one report to its destination and return the rows written.
@@ -86,15 +86,14 @@ def export_report(
     its folder holds the header and rows, and replacing the table replaces
     exactly the files the catalog manages for it.
     """
-    frame = export_frame(report, null_tokens)
-    rows = frame.coalesce(1) if single_file else frame
+    rows = export_frame(report.repartition(1) if single_file else report, null_tokens)
     name = warehouse.name(export_table(destination))
     rows.write.format("csv").options(**_CSV_OPTIONS).mode("overwrite").saveAsTable(name)
     return spark.table(name).fillna("")
 
 
 def export_reports(
-    spark: SparkSession, warehouse: Warehouse, single_file: bool = True
+    spark: SparkSession, warehouse: Warehouse, single_file: bool = False
 ) -> DataFrame:
     """Export the daily, weekly and product reports to their destinations.
 

@@ -27,6 +27,8 @@ reporting.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -118,13 +120,14 @@ def refused_row_filter(shards: list[str]) -> Column:
     exact reason is decided afterwards on the rows that remain.
     """
     date = F.col("event_date")
-    condition = F.lit(False)
-    for shard in shards:
-        day = shard.removeprefix(S.INTRADAY_PREFIX)
-        condition = condition | (
-            (F.col(S.SHARD_COLUMN) == F.lit(shard)) & (date.isNull() | (date != F.lit(day)))
-        )
-    return condition
+    conditions = [
+        (F.col(S.SHARD_COLUMN) == F.lit(x))
+        & (date.isNull() | (date != F.lit(x.removeprefix(S.INTRADAY_PREFIX))))
+        for x in shards
+    ]
+    while len(conditions) > 1:  # in pairs, so that years of shards nest a few levels deep only
+        conditions = [reduce(or_, conditions[i : i + 2]) for i in range(0, len(conditions), 2)]
+    return conditions[0] if conditions else F.lit(False)
 
 
 def bootstrap_raw_table(spark: SparkSession, events: DataFrame, warehouse: Warehouse) -> bool:

@@ -20,6 +20,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DYNAMIC_OPTION = "partitionOverwriteMode"
 
@@ -94,8 +95,28 @@ def scratch_warehouse(spark: SparkSession, prefix: str = "shoplens") -> Warehous
     return open_warehouse(spark, database, f"{shared_dir(spark)}/shoplens/{database}")
 
 
+def _staged(spark: SparkSession, name: str) -> list[str]:
+    """Complete new versions of a table whose replacement was stopped."""
+    database, table = [p.strip("`") for p in name.split(".", 1)]
+    found = spark.sql(f"SHOW TABLES IN `{database}` LIKE '{table}__staging_*'").collect()
+    return [f"`{database}`.`{r.tableName}`" for r in found]
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name.replace("`", ""))
+    """Whether the table is there; one whose replacement was stopped half-way is completed first."""
+    if spark.catalog.tableExists(name.replace("`", "")):
+        return True
+    staged = _staged(spark, name)
+    if staged:
+        _save(spark.table(staged[0]), name, _partition_column(spark, staged[0]))
+    return bool(staged)
+
+
+def _save(rows: DataFrame, name: str, partition_by: str | None) -> None:
+    writer = by_partition(rows, partition_by).write.mode("overwrite")
+    if partition_by:
+        writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
+    writer.saveAsTable(name)
 
 
 def create_partitioned_table(
@@ -149,22 +170,14 @@ def align_to_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame
     return rows.select(*[have[f.name.lower()].name for f in target.fields])
 
 
-def spread_small_input(rows: DataFrame, partition_column: str | None) -> DataFrame:
-    """Spread a small input over the cluster before a partitioned write.
+def by_partition(rows: DataFrame, partition_column: str | None) -> DataFrame:
+    """Bring the rows of each table partition together before a partitioned write.
 
-    A partitioned write opens one file per table partition in every task.
-    When the input arrives in fewer splits than the cluster has cores (a
-    small source), those few tasks would write every file alone; hashing the
-    rows on the partition column lets all cores write, one file per
-    partition. A large input already arrives in many splits and is written
-    as it is read, with no extra shuffle and no whole day in one task.
+    Otherwise every task would open a file for every partition. Spark sizes
+    the tasks from the data while it runs: small partitions share a task, and
+    a large one is split over as many tasks and files as it needs.
     """
-    if partition_column is None:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, partition_column)
+    return rows if partition_column is None else rows.hint("rebalance", F.col(partition_column))
 
 
 def _partition_column(spark: SparkSession, name: str) -> str | None:
@@ -178,7 +191,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, name: str) -> Non
     """Replace exactly the partitions present in ``rows``; others stay."""
     require_dynamic_overwrite(spark, name)
     aligned = align_to_table(spark, rows, name)
-    spread_small_input(aligned, _partition_column(spark, name)).write.insertInto(
+    by_partition(aligned, _partition_column(spark, name)).write.insertInto(
         name, overwrite=True
     )
 
@@ -186,7 +199,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, name: str) -> Non
 def append_rows(spark: SparkSession, rows: DataFrame, name: str) -> None:
     """Append rows, matched to the table's columns by name; keeps duplicates."""
     aligned = align_to_table(spark, rows, name)
-    spread_small_input(aligned, _partition_column(spark, name)).write.insertInto(name)
+    by_partition(aligned, _partition_column(spark, name)).write.insertInto(name)
 
 
 def _partition_literal(value: object) -> str:
@@ -215,22 +228,17 @@ def replace_table(
 
     The new version is written completely to a staging table before the old
     table is dropped, so a failure while computing leaves the old version in
-    place; the table is then recreated from the staging copy. A stop after
-    the drop leaves the complete staging copy, and running the job again
-    replaces both. (Renaming the staging table instead would leave the
-    catalog's partition locations pointing at the staging folder.)
+    place; the table is then recreated from the staging copy. After a stop
+    between the two, ``table_exists`` completes the table from the staging
+    copy, which enters the catalog only when it is whole. (Renaming the
+    staging table instead would leave the catalog's partition locations
+    pointing at the staging folder.)
     """
-    database, table = [p.strip("`") for p in name.split(".", 1)]
-    staging = f"`{database}`.`{table}__staging`"
-
-    def save(df: DataFrame, target: str) -> None:
-        writer = spread_small_input(df, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
-        writer.saveAsTable(target)
-
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    save(rows, staging)
+    if table_exists(spark, name):
+        for old in _staged(spark, name):
+            spark.sql(f"DROP TABLE {old}")
+    staging = f"{name[:-1]}__staging_{uuid.uuid4().hex[:8]}`"
+    _save(rows, staging, partition_by)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    save(spark.table(staging), name)
+    _save(spark.table(staging), name, partition_by)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")

@@ -5,6 +5,8 @@ All values are made up for the tests.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.conftest import DATA_DIR
@@ -15,7 +17,7 @@ _SCHEMA = None
 def source_schema(spark: SparkSession):
     global _SCHEMA
     if _SCHEMA is None:
-        _SCHEMA = spark.read.parquet(str(DATA_DIR / "sf0.001" / "site_events.parquet")).schema
+        _SCHEMA = spark.read.parquet(str(Path(DATA_DIR) / "sf0.001" / "site_events.parquet")).schema
     return _SCHEMA
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Row, SparkSession
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
+DATA_DIR = os.environ.get("TEST_DATA_DIR")
 TABLES = ("site_events", "visitor_profiles", "product_catalog", "load_requests")
 
 
@@ -40,14 +40,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _data(name: str) -> str:
+    if DATA_DIR is None:
+        pytest.skip("TEST_DATA_DIR names no folder of source tables")
+    return str(Path(DATA_DIR) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(DATA_DIR / "sf0.001")
+    return _data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(DATA_DIR / "odd")
+    return _data("odd")
 
 
 def duckdb_rows(source_dir: str, sql: str) -> list[tuple]:
