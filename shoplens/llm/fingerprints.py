@@ -116,8 +116,9 @@ def compare_edits(documents: DataFrame) -> DataFrame:
     version has its last quarter of characters replaced by the start of the
     next document, as long or all of it.
 
-    Returns doc_id, n_chars, edited (text), fingerprint, edited_fingerprint
-    and next_fingerprint.
+    Returns doc_id, n_chars, edited (text), edited_sha256 (of its UTF-8
+    bytes), fingerprint, edited_fingerprint and next_fingerprint. Without the
+    column ``edited`` the edited texts are never shuffled.
     """
     n = F.length("text")
     tail = F.floor(n / 4).cast("int")
@@ -125,6 +126,7 @@ def compare_edits(documents: DataFrame) -> DataFrame:
         "group", "place", "doc_id", n.cast("long").alias("n_chars"), "text", "next_text",
         F.concat(F.substring("text", F.lit(1), n - tail), F.substring("next_text", F.lit(1), tail)).alias("edited"),
     )
+    digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
     versions = F.array(*[F.struct(F.lit(k).alias("version"), F.col(x).alias("text")) for k, x in enumerate(["text", "edited"])])
     bags = (
         rows.select("group", "place", F.explode(versions).alias("v"))
@@ -134,5 +136,5 @@ def compare_edits(documents: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("version") == 0).alias("n"), F.count_if(F.col("version") == 1).alias("n_edited"))
     )
     prints = sampled(bags, ["group", "place"], "word", {"n": "fingerprint", "n_edited": "edited_fingerprint"})
-    found = rows.select("group", "place", "doc_id", "n_chars", "edited").join(prints, ["group", "place"])
+    found = rows.select("group", "place", "doc_id", "n_chars", "edited", digest).join(prints, ["group", "place"])
     return with_next(found, "fingerprint", "next_fingerprint").drop("group", "place")

@@ -93,7 +93,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, and how like it are an edited version and the next document."""
     return fingerprints.compare_edits(_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "doc_id", "n_chars", "edited_sha256",
         fingerprints.as_text("fingerprint").alias("fingerprint"),
         fingerprints.as_text("edited_fingerprint").alias("edited_fingerprint"),
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
