@@ -114,3 +114,19 @@ def by_traffic_source(events: DataFrame) -> DataFrame:
         F.col("traffic_source.source"), F.lit(" / "), F.col("traffic_source.medium")
     )
     return daily_breakdown(events, "source_medium", source_medium)
+
+
+def source_conversion(events: DataFrame) -> DataFrame:
+    """Sessions, distinct orders and conversion per week and the events' own source and medium."""
+    source = F.col("traffic_source")
+    return (
+        events.groupBy(
+            week_start(F.col(S.PARTITION_COLUMN)).alias("report_week"),
+            source["source"].alias("source"), source["medium"].alias("medium"),
+        )
+        .agg(
+            F.count_if(F.col("event_name") == "session_start").alias("sessions"),
+            F.count_distinct("ecommerce.transaction_id").alias("orders"),
+        )
+        .withColumn("conversion_rate", F.when(F.col("sessions") > 0, F.col("orders") / F.col("sessions")))
+    )

@@ -182,3 +182,24 @@ def unknown_items(events: DataFrame, catalog: DataFrame) -> DataFrame:
         money_sum("item_revenue").alias("total_revenue"),
         F.count_distinct("item_name").alias("names"),
     )
+
+
+def refund_rates(events: DataFrame) -> DataFrame:
+    """Sold and refunded quantity per month and exact item name, and their ratio.
+
+    A refund counts in its own month, so a rate may exceed 1.
+    """
+    items = events.where(F.col("event_name").isin(S.PURCHASE, S.REFUND)).select(
+        F.trunc(S.PARTITION_COLUMN, "month").alias("report_month"), "event_name", F.explode("items").alias("item")
+    )
+    name, quantity = F.col("item.item_name"), F.coalesce("item.quantity", F.lit(0))
+
+    def total(event: str):
+        return F.coalesce(F.sum(F.when(F.col("event_name") == event, quantity)), F.lit(0)).cast("bigint")
+
+    sold, refunded = F.col("sold_quantity"), F.col("refunded_quantity")
+    return (
+        items.where(name != S.NOT_SET).groupBy("report_month", name.alias("product_name"))
+        .agg(total(S.PURCHASE).alias("sold_quantity"), total(S.REFUND).alias("refunded_quantity"))
+        .withColumn("refund_rate", F.when(sold != 0, refunded / sold))
+    )

@@ -179,6 +179,16 @@ def product_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.product_refunds(loaded(spark, source_dir))
 
 
+def refund_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refunded over sold quantity per month and product name."""
+    return products.refund_rates(loaded(spark, source_dir))
+
+
+def traffic_source_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, orders and conversion per week, traffic source and medium."""
+    return metrics.source_conversion(loaded(spark, source_dir))
+
+
 def item_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product names that differ only in case, spacing or Unicode form."""
     return products.item_name_variants(loaded(spark, source_dir))
