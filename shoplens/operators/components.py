@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.tables import ensure_checkpoint_dir
-
-LINKS_PER_TASK = 100_000
+from shoplens.sources.tables import keep
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,20 +20,17 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     neighbours too, until every node points straight at its component's
     smallest node. The rounds grow with the logarithm of the longest chain,
     and each is aggregates and joins that adaptive execution can split where
-    one node has most of the links. A reliable checkpoint cuts the lineage.
+    one node has most of the links. Each round's links are kept in the shared
+    folder, which cuts the lineage.
     """
-    ensure_checkpoint_dir(links.sparkSession)
     a, b = F.col(left), F.col(right)
-    stars = links.where(a != b).select(
-        F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")
-    ).checkpoint()
+    stars = keep(links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
     before = None
     while True:
         state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         before = state
-        stars = stars.coalesce(state[0] // LINKS_PER_TASK + 1)  # a small table then needs no shuffle
         least = stars.groupBy("node").agg(F.min("parent").alias("least"))
         moved = stars.join(least.withColumnRenamed("node", "parent"), "parent", "left").select(
             "node", F.coalesce("least", "parent").alias("parent")
@@ -44,7 +39,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         others = moved.join(least, "node").where(F.col("parent") != F.col("least")).select(
             F.col("parent").alias("node"), F.col("least").alias("parent")
         )
-        stars = least.select("node", F.col("least").alias("parent")).unionByName(others).checkpoint()
+        stars = keep(least.select("node", F.col("least").alias("parent")).unionByName(others))
     members = stars.select("node", F.col("parent").alias("component"))
     return members.unionByName(
         stars.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct()

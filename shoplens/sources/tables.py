@@ -52,6 +52,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def keep(rows: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """Write rows to a new folder of the shared one and read them back.
+
+    This cuts the lineage as ``checkpoint()`` does. Spark also learns the true
+    size, so it can broadcast a small table or join it in one task, where its
+    estimate for the result of several joins is far too high. A small table is
+    read in few tasks, since each would write a piece for every shuffle partition.
+    """
+    path = f"{shared_dir(rows.sparkSession)}/kept-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return kept.coalesce(kept.count() // rows_per_task + 1)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database and the names of the tables the jobs maintain in it."""

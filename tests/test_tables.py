@@ -57,3 +57,10 @@ def test_refused_rows_of_years_of_shards(spark):
         [(shards[0], shards[0]), (shards[-1], None), (shards[-1], "x"), ("other", "x")], "table_suffix STRING, event_date STRING"
     )
     assert events.where(refused_row_filter(shards)).count() == 2
+
+
+@pytest.mark.parametrize("rows", [0, 5])
+def test_kept_rows_are_read_back_whole(spark, rows):
+    kept = tables.keep(spark.range(rows).withColumn("text", F.lit(None).cast("string")), rows_per_task=2)
+    assert kept.columns == ["id", "text"]
+    assert sorted(r.id for r in kept.collect()) == list(range(rows))
