@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shoplens.llm.text_batches import chunks, mix, seeded, shingle_sets
 from shoplens.operators.components import connected_components
-from shoplens.sources.tables import ensure_checkpoint_dir
+from shoplens.sources.tables import ensure_checkpoint_dir, keep
 
 #: 40 bands of 6 bins: a pair at a similarity of 0.8 misses every band 5 times in a million.
 BANDS, ROWS = 40, 6
@@ -122,16 +122,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     rows = texts.mapInArrow(
         _sketch(size), "doc_id long, n_shingles long, key long, key2 long, bands array<long>"
-    ).checkpoint()
+    )
+    rows = keep(rows, 10_000)
     set_key = ["n_shingles", "key", "key2"]
     nodes = rows.where(F.col("n_shingles") > 0).groupBy(*set_key).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    nodes = nodes.where(F.col("node").isNotNull()).checkpoint()
+    nodes = keep(nodes.where(F.col("node").isNotNull()), 10_000)
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     member = F.struct("node", "n_shingles")
     shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = banded.join(shared.select("bucket"), "bucket").select("bucket", member.alias("member")).checkpoint()
+    members = banded.join(shared.select("bucket"), "bucket").select("bucket", member.alias("member"))
+    members = keep(members, 400_000)
     candidates = members.select("member.node").distinct()
     texts = texts.join(candidates, F.col("doc_id") == F.col("node")).select("node", "text").distinct().checkpoint()
+    # a checkpoint and not a kept table: texts compress so well that their file size would mislead a broadcast
+    texts = texts.coalesce(texts.count() // 5_000 + 1)
     linked = _linked(size, percent)
 
     def confirmed(stars: DataFrame) -> DataFrame:
@@ -142,8 +146,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         )
         left = texts.select(F.col("node").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("node").alias("right"), F.col("text").alias("right_text"))
-        linked_pairs = pairs.distinct().join(left, "left").join(right, "right").where(linked("left_text", "right_text"))
-        return linked_pairs.select("left", "right").checkpoint()
+        linked_pairs = keep(pairs.distinct()).join(left, "left").join(right, "right").where(linked("left_text", "right_text"))
+        return keep(linked_pairs.select("left", "right"))
 
     links = confirmed(members.join(members.groupBy("bucket").agg(F.min("member").alias("centre")), "bucket"))
     groups = connected_components(links, "left", "right")
