@@ -5,7 +5,8 @@ each bin keeps its smallest, and an empty bin borrows from bins drawn for it
 (optimal densification). Runs of bins form bands, and texts that agree in a
 band share a bucket. A bucket proposes a star, its members against one centre,
 so pairs grow with the members and not with their square. Each proposed pair
-is confirmed on the full shingle sets.
+is confirmed on the full shingle sets. Members that the stars leave in different
+groups are then all compared, in cells of bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from shoplens.sources.tables import ensure_checkpoint_dir, keep
 #: 40 bands of 6 bins: a pair at a similarity of 0.8 misses every band 5 times in a million.
 BANDS, ROWS = 40, 6
 _BINS = BANDS * ROWS
+#: Shingles that are compared at once, where each text counts as ``TEXT`` more.
+CELL, TEXT = 500_000, 1000
 
 
 @lru_cache(maxsize=1)
@@ -100,6 +103,69 @@ def _linked(size: int, percent: int):
     return linked
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two sets have in common."""
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = row[shared], column[shared]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.cumsum(np.diff(column[order], prepend=-1) != 0) - 1
+    width = 4096
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        some = slice(*np.searchsorted(column, [first, first + width]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[row[some], column[some] - first] = 1
+        both += holds @ holds.T
+    return both.astype(np.int64)
+
+
+def _joined(size: int, percent: int):
+    """Compare all texts of a cell: (component, smallest component that its links reach here)."""
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [x for *_, data, offsets in chunks(pa.array(cell["text"], pa.string())) for x in shingle_sets(data, offsets, size)]
+        many, both = np.array([len(x) for x in sets]), overlaps(sets)
+        linked = 100 * both >= percent * (many[:, None] + many - both)
+        np.fill_diagonal(linked, True)
+        component = reached = cell["component"].to_numpy()
+        while True:
+            nearer = np.where(linked, reached, np.iinfo(np.int64).max).min(axis=1)
+            if (nearer == reached).all():
+                break
+            reached = nearer
+        return pd.DataFrame({"left": component, "right": reached})[component != reached].drop_duplicates()
+
+    return run
+
+
+def _cells(grouped: DataFrame) -> DataFrame:
+    """Deal each bucket's members into cells so that any two of different components meet in one.
+
+    ``grouped`` has bucket, member and component. A large bucket's members are
+    dealt into blocks, and each two blocks are a cell, except that blocks of
+    the bucket's largest component don't meet each other.
+    """
+    weight = F.sum(F.col("member.n_shingles") + TEXT)
+    parts = grouped.groupBy("bucket", "component").agg(weight.alias("weight"))
+    buckets = parts.groupBy("bucket").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "component")).alias("main"))
+    one = F.col("all") <= CELL
+    blocks = lambda x: F.ceil(2 * x / CELL)
+    buckets = buckets.where("all > main.weight").select(
+        "bucket", F.col("main.component").alias("main"),
+        F.when(one, 1).otherwise(blocks(F.col("all") - F.col("main.weight"))).alias("others"),
+        F.when(one, 0).otherwise(blocks(F.col("main.weight"))).alias("mains"),
+    )
+    drawn, in_main = F.xxhash64("member.node"), (F.col("mains") > 0) & (F.col("component") == F.col("main"))
+    block = F.when(in_main, F.col("others") + F.pmod(drawn, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(drawn, "others"))
+    meets = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    dealt = grouped.join(buckets, "bucket").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+    return dealt.where("block <> other or others + mains = 1").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "member.node", "component"
+    )
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union.
 
@@ -115,8 +181,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     and kept (whether that is its own).
 
     Equal sets are compared once, so large groups of copies cost a row each.
-    After the first stars, buckets that still hold several groups propose
-    further stars with other centres, until a round links nothing new.
+    After the first stars, large buckets that still hold several groups propose
+    further stars with other centres, until a round links nothing new. Whatever
+    is then left in different groups of a bucket is compared pair by pair, so
+    every two texts that share a bucket are linked if they are similar enough.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -129,8 +197,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     nodes = keep(nodes.where(F.col("node").isNotNull()), 10_000)
     banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     member = F.struct("node", "n_shingles")
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = banded.join(shared.select("bucket"), "bucket").select("bucket", member.alias("member"))
+    shared = banded.groupBy("bucket").agg(F.min(member).alias("centre"), F.max("node").alias("high")).where("centre.node < high")
+    members = banded.join(shared.select("bucket", "centre"), "bucket").select("bucket", member.alias("member"), "centre")
     members = keep(members, 400_000)
     candidates = members.select("member.node").distinct()
     texts = texts.join(candidates, F.col("doc_id") == F.col("node")).select("node", "text").distinct().checkpoint()
@@ -149,8 +217,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         linked_pairs = keep(pairs.distinct()).join(left, "left").join(right, "right").where(linked("left_text", "right_text"))
         return keep(linked_pairs.select("left", "right"))
 
-    links = confirmed(members.join(members.groupBy("bucket").agg(F.min("member").alias("centre")), "bucket"))
+    links = confirmed(members)
     groups = connected_components(links, "left", "right")
+    members = members.where("member.node <> centre.node")  # the first centres have met all others
     turn = 0
     while True:
         turn += 1
@@ -160,13 +229,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         # another centre each time, drawn by hash
         draw = F.struct(F.xxhash64("member.node", "bucket", F.lit(turn)), "member", "component")
         centres = grouped.groupBy("bucket").agg(
-            F.min("component").alias("first"), F.max("component").alias("last"), F.min(draw).alias("drawn")
-        ).where("first < last").select("bucket", "drawn.member", "drawn.component").toDF("bucket", "centre", "centre_component")
+            F.min("component").alias("first"), F.max("component").alias("last"), F.min(draw).alias("drawn"),
+            F.sum(F.col("member.n_shingles") + TEXT).alias("weight"),
+        ).where((F.col("first") < F.col("last")) & (F.col("weight") > CELL)).select("bucket", "drawn.member", "drawn.component").toDF("bucket", "centre", "centre_component")
         new = confirmed(grouped.join(centres, "bucket").where("component != centre_component"))
         if new.isEmpty():
             break
         links = links.unionByName(new)
         groups = connected_components(links, "left", "right")
+    new = keep(
+        _cells(grouped).join(texts, "node").groupBy("bucket", "low", "high")
+        .applyInPandas(_joined(size, percent), "left long, right long")
+    )
+    if not new.isEmpty():
+        groups = connected_components(links.unionByName(new), "left", "right")
     found = nodes.select(*set_key, "node").join(groups, "node", "left").select(
         *set_key, F.coalesce("component", "node").alias("component_id")
     )

@@ -109,6 +109,18 @@ def test_near_documents_against_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(rows)
 
 
+def test_near_documents_in_a_large_family(spark, monkeypatch):
+    """Texts of one template lie just under the threshold, some pairs just over it."""
+    monkeypatch.setattr(near_documents, "CELL", 100_000)
+    shared = " ".join(f"t{k}" for k in range(300))
+    pairs = {i: i - i % 2 for i in range(200)}  # 306 of 374 words in common; all others have 300 of 380
+    texts = [
+        (i, " ".join([shared, *(f"p{pairs.get(i, i)}x{k}" for k in range(6)), *(f"d{i}x{k}" for k in range(34))])) for i in range(500)
+    ]
+    got = near_documents.near_duplicates(spark.createDataFrame(texts, "doc_id LONG, text STRING"), size=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: pairs.get(i, i) for i, _ in texts}
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [(i, prose(i, 80) if i % 2 else "!! ".join(prose(i, 80).upper().split()), i % 2) for i in range(400)]
     rows = spark.createDataFrame([*texts, (400, None, None)], "doc_id LONG, text STRING, quality INT")
