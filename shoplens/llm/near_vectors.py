@@ -19,6 +19,8 @@ from shoplens.sources.tables import ensure_checkpoint_dir
 
 #: Levels that a cell grows at once, and its vectors that set the cuts.
 LEVELS, SAMPLE = 4, 1000
+#: Vectors that are compared at once with as many others, where a cell can't be split.
+BLOCK = 2000
 #: Half the overlap at a cut, in standard deviations of the projections.
 SPILL = 0.15
 _CELL = ["label", "size", "cell"]
@@ -33,7 +35,10 @@ def _sides(at: np.ndarray, limit: float, margin: float) -> tuple[np.ndarray, np.
 
 
 def _cuts(sample: pd.DataFrame) -> pd.DataFrame:
-    """The cuts of one cell's subtree, from a bounded sample of its vectors."""
+    """The cuts of one cell's subtree, from a bounded sample of its vectors.
+
+    They are NULL if the parts would keep more than half of the cell's pairs.
+    """
     first = sample.iloc[0]
     projected = np.stack(sample["vector"].to_numpy()) @ _directions(int(first["cell"]), int(first["size"])).T
     cuts, inside = np.zeros((2**LEVELS - 1, 2)), [np.ones(len(sample), bool)]
@@ -41,7 +46,8 @@ def _cuts(sample: pd.DataFrame) -> pd.DataFrame:
         at = projected[inside[k], k] if inside[k].any() else np.zeros(1)
         cuts[k] = np.median(at), SPILL * at.std()
         inside += [inside[k] & x for x in _sides(projected[:, k], *cuts[k])]
-    return pd.DataFrame([{**{k: first[k] for k in _CELL}, "cuts": cuts.ravel()}])
+    pairs = sum(x.mean() ** 2 for x in inside[2**LEVELS - 1 :])
+    return pd.DataFrame([{**{k: first[k] for k in _CELL}, "cuts": cuts.ravel() if pairs <= 0.5 else None}])
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -61,7 +67,7 @@ def _places(cell: pd.Series, vector: pd.Series, cuts: pd.Series) -> pd.Series:
 
 
 def _compare(threshold: float):
-    """Links within a leaf: (node, links not counted in an earlier leaf, smallest node reached here)."""
+    """Links within a leaf, or between two blocks of one: (node, links not counted in an earlier leaf, smallest node reached here)."""
 
     def run(leaf: pd.DataFrame) -> pd.DataFrame:
         unit = np.stack(leaf["vector"].to_numpy())
@@ -69,6 +75,9 @@ def _compare(threshold: float):
         for i in range(0, len(leaf), 1024):
             linked[i : i + 1024] = unit[i : i + 1024] @ unit.T >= threshold
         np.fill_diagonal(linked, False)
+        if leaf["low"].iloc[0] != leaf["high"].iloc[0]:
+            block = leaf["block"].to_numpy()
+            linked &= block[:, None] != block
         some = np.flatnonzero(linked.any(axis=1))
         leaf, linked = leaf.iloc[some], linked[np.ix_(some, some)]
         if not len(leaf):
@@ -108,7 +117,8 @@ def near_duplicates(
     its own included) and kept (whether that is its own).
 
     Every cell over ``leaf`` vectors is split further, from cuts set by
-    ``SAMPLE`` of its vectors, until none is left or splitting stops helping.
+    ``SAMPLE`` of its vectors, unless that would hardly part it. Such a cell is
+    compared whole, in blocks that several tasks share.
     A pair that shares several leaves counts in the first only, so leaves
     return sums and no pairs.
     """
@@ -133,30 +143,32 @@ def near_duplicates(
     cells = distinct.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
         "*", F.xxhash64("label", "size", "tree").alias("cell")
     ).drop("tree")
-    done, open_, before = None, cells, None
+    done, open_ = None, cells
     while True:
         sizes = open_.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("members"))
         open_ = open_.join(sizes, _CELL).checkpoint()
-        small = open_.where(F.col("members") <= leaf).drop("members")
-        large = open_.where(F.col("members") > leaf).drop("members")
-        state = large.groupBy().agg(F.count(F.lit(1))).first()
-        if not state[0] or (before and state[0] >= before):
-            done = open_.drop("members") if done is None else done.unionByName(open_.drop("members"))
-            break
-        before = state[0]
+        small = open_.where(F.col("members") <= leaf)
+        large = open_.where(F.col("members") > leaf)
         done = small if done is None else done.unionByName(small)
+        if large.isEmpty():
+            break
         order = Window.partitionBy(*_CELL).orderBy(F.xxhash64("node"), "node")
         sample = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE).drop("place")
         cuts = sample.select(*_CELL, "vector").groupBy(*_CELL).applyInPandas(
             _cuts, "label long, size int, cell long, cuts array<double>"
-        )
-        open_ = large.join(cuts, _CELL).withColumn("part", F.explode(_places("cell", "vector", "cuts"))).withColumn(
+        ).checkpoint()
+        done = done.unionByName(large.join(cuts.where("cuts is null").select(*_CELL), _CELL))
+        open_ = large.drop("members").join(cuts.where("cuts is not null"), _CELL).withColumn("part", F.explode(_places("cell", "vector", "cuts"))).withColumn(
             "cell", F.xxhash64("cell", "part")
         ).drop("part", "cuts")
     done = done.checkpoint()
     memberships = done.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    blocks = F.ceil(F.col("members") / BLOCK)
+    dealt = done.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "members")
     found = (
-        done.join(memberships, "node").groupBy(*_CELL)
+        dealt.join(memberships, "node").groupBy(*_CELL, "low", "high")
         .applyInPandas(_compare(threshold), "node long, links long, reached long").checkpoint()
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -198,3 +198,28 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert "Keller" not in got[3].text or got[3].text.startswith("Frau ")
     assert re.search(r"Госпожа [А-я]+$", got[3].text) and "Иванова" not in got[3].text
     assert got[4].text is None and got[5].text == texts[4][1] and got[5].entities == 7
+def test_large_labels_are_compared_in_small_parts(spark, monkeypatch):
+    def bounded(threshold, compare=near_vectors._compare):
+        run = compare(threshold)
+
+        def checked(leaf):
+            if len(leaf) > 300:
+                raise ValueError(f"{len(leaf)} vectors in one task")
+            return run(leaf)
+
+        return checked
+
+    monkeypatch.setattr(near_vectors, "_compare", bounded)
+    monkeypatch.setattr(near_vectors, "BLOCK", 100, raising=False)
+    draw = np.random.default_rng(4)
+    spread = draw.normal(size=(6000, 16))
+    spread[5900:] = spread[:100] + 0.02 * draw.normal(size=(100, 16))
+    dense = np.ones((400, 16)) + 0.001 * draw.normal(size=(400, 16))  # no cut parts these
+    dense[380:] = 5 * draw.normal(size=(20, 16))
+    rows = [(k, x.tolist(), int(k >= 6000)) for k, x in enumerate(np.concatenate([spread, dense]))]
+    frame = spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")
+    got = {r.vec_id: r for r in near_vectors.near_duplicates(frame, 0.97, leaf=200).collect()}
+    assert sum(got[k].component_id == got[k + 5900].component_id for k in range(100)) >= 98
+    assert {(got[k].n_links, got[k].component_id) for k in range(6000, 6380)} == {(379, 6000)}
+
+
