@@ -98,6 +98,13 @@ def test_near_documents_against_brute_force(documents):
         return {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
     rows = [(i, shingles(x)) for i, x in odd_texts() if i is not None]
+def test_copies_of_a_text_add_no_places(spark):
+    copies = spark.createDataFrame([(prose(1, 300),)] * 50, "text STRING")
+    _, places = repeated_passages.repeated_strings(copies, 400)
+    found = places.collect()
+    assert found and len(found) == len(set(found))
+
+
     component = {i: i for i, _ in rows}
     for _ in rows:
         for i, a in rows:
