@@ -44,6 +44,9 @@ PATTERNS = {
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b(?:\d{4}[ -]?){3}\d{1,7}\b",
     "ip": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
+    # area code in brackets, groups of three, three and four, pairs, or a leading 0 and one or two groups
+    "national_phone": r"(?<![\w.,/+-])(?:\((?:\d{3}\) ?\d{3}[ .-]\d{4}|0\d{1,4}\) ?\d{3,8}(?:[ -]\d{2,5})?)|\d{3}(?<a>[.-])\d{3}\k<a>\d{4}"
+    r"|0[1-9](?<b>[ .-]?)\d{2}(?:\k<b>\d{2}){3}|0\d{2,4}[ /-]\d{5,8}|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4})(?![ /.-]?\d)\b",
     "name": rf"\b(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{x})" for x in PATTERNS.values())
@@ -111,6 +114,7 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
         .when(kind == "password", F.length(F.regexp_extract(entity, r"^\w+\s*[=:]\s*[\"']?", 0)))
         .when(kind == "iban", 2)
         .when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)))
+        .when(kind == "national_phone", F.length(F.regexp_extract(entity, r"^\(?0?", 0)))
         .otherwise(0)
     )
     address = F.concat_ws(".", F.lit("10"), *[_number(digest, k, 256).cast("string") for k in range(3)])

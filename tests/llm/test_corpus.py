@@ -230,3 +230,27 @@ def test_large_labels_are_compared_in_small_parts(spark, monkeypatch):
     assert {(got[k].n_links, got[k].component_id) for k in range(6000, 6380)} == {(379, 6000)}
 
 
+def test_surrogates_are_consistent_and_distinct(spark):
+    texts = [
+        (1, "Write to ann@mail.test or +1 (375) 555-4393, card 4863730426282943."), (2, "ann@mail.test, bob@mail.test"),
+        (3, "Frau Keller, Mr. Hans Gruber, Госпожа Иванова"), (4, None), (5, "Chapter 12: nothing here"),
+    ]
+    rows = spark.createDataFrame([(*x, 7) for x in texts], "doc_id LONG, text STRING, entities INT")
+    got = {r.doc_id: r for r in surrogates.replace_entities(rows, "k").collect()}
+    ann, bob = got[2].text.split(", ")
+    assert ann in got[1].text and ann != bob and "mail.test" not in got[1].text + got[2].text
+    assert re.fullmatch(r"Write to \S+@example.org or \+1 \(\d{3}\) \d{3}-\d{4}, card \d{16}\.", got[1].text)
+    assert "Keller" not in got[3].text or got[3].text.startswith("Frau ")
+    assert re.search(r"Госпожа [А-я]+$", got[3].text) and "Иванова" not in got[3].text
+    assert got[4].text is None and got[5].text == texts[4][1] and got[5].entities == 7
+
+
+def test_phone_numbers_in_national_form(spark):
+    """All numbers are made up."""
+    phones = ["(555) 123-4567", "030 1234567", "(030) 1234567", "0171/2345678", "020 7946 0958", "01 23 45 67 89", "555-123-4567"]
+    others = ["(1999) 123-145", "01-02-2024 12:30", "0.030 1234567", "978-3-16-148410-0", "2024-01-05", "1 000 000", "(12) 34"]
+    rows = spark.createDataFrame([(i, f"see {x}, then") for i, x in enumerate(phones + others)], "doc_id LONG, text STRING")
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(rows, "k").collect()}
+    for i, x in enumerate(phones):
+        assert x not in got[i] and re.sub(r"\d", "0", got[i]) == re.sub(r"\d", "0", f"see {x}, then")
+    assert [got[i + len(phones)] for i in range(len(others))] == [f"see {x}, then" for x in others]
