@@ -9,8 +9,9 @@ content, and the regions that hold it are kept whole, short lines included.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import numpy as np
@@ -18,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements that never hold main text, and words in class, id or role that say the same.
+#: Elements that never hold main text, and words in class, id or role that say the same of most elements.
 ASIDE = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe object svg math "
+    "head script style noscript template nav header footer aside button select textarea iframe object svg math "
     "canvas audio video dialog menu".split()
 )
 ASIDE_WORDS = re.compile(
@@ -48,22 +49,26 @@ class Line:
     tags: int
     region: int
     in_article: bool
+    #: Forms and marked elements around the line, up to its article and around that.
+    marks: tuple[int, ...]
+    outer: tuple[int, ...]
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines outside menus, adverts and the like."""
+    """Collects a page's lines outside menus and the like, with the marked elements that hold them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self._open: list[tuple[str, bool, int, bool]] = []  # tag, aside, region, in an article
+        self._open: list[tuple] = []  # tag, then aside, region, article, marks and outer as before it
         self._aside, self._region, self._article = False, 0, False
-        self._regions, self._tags, self._text = 0, 0, []
+        self._marks, self._outer = (), ()
+        self._regions, self._marked, self._tags, self._text = 0, 0, 0, []
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append(Line(text, self._tags, self._region, self._article))
+            self.lines.append(Line(text, self._tags, self._region, self._article, self._marks, self._outer))
             self._tags = 0
         self._text.clear()
 
@@ -77,13 +82,19 @@ class _Lines(HTMLParser):
             self._text.append(" ")
         if tag in VOID:
             return
-        self._open.append((tag, self._aside, self._region, self._article))
+        self._open.append((tag, self._aside, self._region, self._article, self._marks, self._outer))
+        if tag in ARTICLES:
+            self._marks, self._outer = (), self._outer + self._marks
         if tag in ASIDE and not (self._article and tag == "header"):
             self._aside = True
-        elif tag not in ("html", "body") and any(
+        elif tag == "form" or tag not in ("html", "body") and any(
             value and name in ("class", "id", "role") and ASIDE_WORDS.search(value) for name, value in attrs
         ):
-            self._aside = True
+            if tag in INLINE:
+                self._aside = True
+            else:
+                self._marked += 1
+                self._marks += (self._marked,)
         if tag in REGIONS and not self._article:
             self._regions += 1
             self._region, self._article = self._regions, tag in ARTICLES
@@ -100,7 +111,7 @@ class _Lines(HTMLParser):
         return None
 
     def _close(self, k: int) -> None:
-        _, self._aside, self._region, self._article = self._open[k]
+        _, self._aside, self._region, self._article, self._marks, self._outer = self._open[k]
         del self._open[k:]
 
     def handle_data(self, data: str) -> None:
@@ -112,6 +123,32 @@ class _Lines(HTMLParser):
         self._end_line()
 
 
+def _unmarked(lines: list[Line]) -> list[Line]:
+    """The lines without those of forms and marked elements.
+
+    An element that holds most of the page's text is its frame, whatever its
+    mark. An article in a marked element stays if it is longer than all that
+    is outside; else it's a teaser or a comment.
+    """
+    held: Counter[int] = Counter()
+    for x in lines:
+        for mark in x.marks + x.outer:
+            held[mark] += len(x.text)
+    total = sum(len(x.text) for x in lines)
+    asides = {mark for mark, n in held.items() if 2 * n <= total}
+    inside = [x for x in lines if asides.isdisjoint(x.marks)]
+    outside = [x for x in inside if asides.isdisjoint(x.outer)]
+    free = sum(len(x.text) for x in outside)
+    kept = inside if sum(len(x.text) for x in inside) > 2 * free else outside
+    out, tags, chosen = [], 0, set(map(id, kept))
+    for x in lines:  # the tags of what goes count for the next line
+        tags += x.tags
+        if id(x) in chosen:
+            out.append(replace(x, tags=tags))
+            tags = 0
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in page order, parted by empty lines.
 
@@ -121,7 +158,7 @@ def main_text(html: str | None) -> str:
     page = _Lines()
     page.feed(html or "")
     page.close()
-    lines = page.lines
+    lines = _unmarked(page.lines)
     if any(x.in_article for x in lines):
         lines = [x for x in lines if x.in_article]
     if not lines:

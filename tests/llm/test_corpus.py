@@ -150,6 +150,13 @@ def test_main_text():
 def test_fingerprints_estimate_weighted_jaccard(spark, documents):
     texts = sorted((-1 if i is None else i, x or "") for i, x in odd_texts())
     got = fingerprints.compare_edits(documents).select(
+    story = "<p>" + prose(1, 60) + "</p><p>" + prose(2, 60) + "</p>"
+    told = prose(1, 60) + "\n\n" + prose(2, 60)
+    side = "<div class='sidebar'><a href=x>Other</a></div>"
+    for frame in ("<form id=f>%s</form>", "<div class='has-sidebar'>%s</div>", "<div class='no-comments'><article>%s</article></div>"):
+        assert main_text.main_text("<body>" + frame % (story + side) + "</body>") == told
+    teaser = "<div class='related'><article><p>Read this too</p></article></div>"
+    assert main_text.main_text(f"<body><div>{story}</div>{teaser}</body>") == told
         F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "n_chars", "edited", "fingerprint",
         fingerprints.likeness("fingerprint", "edited_fingerprint").alias("like"),
     ).collect()
