@@ -9,6 +9,7 @@ and none needs padding; a trainer draws each batch from one length's bucket.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -47,7 +48,11 @@ class Encoder:
 
         symbols = byte_symbols()
         file = json.loads(Path(path).read_text("utf-8"))
-        special = {x["content"] for x in file["added_tokens"]}
+        special = self._special = {x["content"]: x["id"] for x in file["added_tokens"]}
+        if any(x[k] for x in file["added_tokens"] for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        longest_first = sorted(special, key=len, reverse=True)
+        self._added = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
         ranks = {
             bytes(symbols[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special
         }
@@ -57,7 +62,12 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
-        return array("I", self._encode(text)).tobytes()
+        if self._added is None or not self._added.search(text):
+            return array("I", self._encode(text)).tobytes()
+        ids = array("I")
+        for part in self._added.split(text):
+            ids.extend([self._special[part]] if part in self._special else self._encode(part))
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -78,8 +88,8 @@ def pack(documents: DataFrame, vocabulary: str, longest: int = MAX_LENGTH, end:
     ``documents`` has doc_id and text; other columns are ignored. A NULL text
     counts as empty and gives one sequence, the end mark alone; repeated rows
     are packed as often as they occur. ``vocabulary`` is a byte-level
-    tokenizer file that every executor can read; strings of special tokens
-    are ordinary text. ``longest`` is a power of two.
+    tokenizer file that every executor can read; where a text holds one of its
+    added tokens, that has its own id. ``longest`` is a power of two.
 
     Returns one row per sequence: sequence_id (unique), bucket (the binary
     logarithm of its length), doc_id, start (the document's tokens before

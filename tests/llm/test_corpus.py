@@ -62,6 +62,8 @@ def test_packing_keeps_every_token_once(documents, tokenizer_dir):
             ids = []
     assert got == want and len({r.sequence_id for r in rows}) == len(rows)
     assert packing.pack(documents.limit(0), path).count() == 0
+    for text in ("a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "x  <|endoftext|>  y <|endoftext"):
+        assert np.frombuffer(packing.encoder(path)(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_equal_the_library(documents, tokenizer_dir):
