@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.word_cache import WordCache
 
 SPACE = "▁"
-#: Texts of each Arrow batch that are also encoded with the sentencepiece library.
+#: Whole texts of each Arrow batch that are also encoded with the sentencepiece library.
 CHECKED_PER_BATCH = 2
 #: Words between runs of the space mark; a run goes with the word after it.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -75,7 +75,7 @@ class PieceModel:
         for value, i in self._bytes.items():
             self._written[i] = bytes([value])
         self._tables()
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._checked_words)
 
     def _tables(self) -> None:
         """Ids of characters, and of what each pair of pieces merges into, as sorted arrays."""
@@ -98,6 +98,18 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
         return np.where(self._pairs[at] == key, self._merged[at], self.size)
 
+    def _checked_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The words' ids, compared with the library's both ways."""
+        found = self._encode_words(words)
+        # the library puts a space before each text; a lone space can't be given to it
+        some = [(x[1:].replace(SPACE, " "), ids) for x, ids in zip(words, found) if x != SPACE]
+        theirs = self.library.encode([x for x, _ in some], num_threads=1)
+        texts = self.library.decode(theirs, num_threads=1)
+        for (word, ids), other, text in zip(some, theirs, texts):
+            if list(ids) != other or self.decode(ids) != text:
+                raise ValueError(f"the encoding or decoding differs from the library's for {word[:200]!r}")
+        return found
+
     def _encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         out: list = [None] * len(words)
         lengths = np.array([len(x) for x in words])
@@ -182,8 +194,9 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
     executor can read.
 
     Returns doc_id, n_tokens, ids (decimal, joined by commas) and decoded.
-    In each Arrow batch the first texts are also encoded with the
-    sentencepiece library, and a difference ends the job.
+    Every word that is encoded anew is also encoded and decoded with the
+    sentencepiece library, as are each Arrow batch's first texts as a whole,
+    and a difference ends the job.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +208,8 @@ def encode_texts(documents: DataFrame, vocabulary: str) -> DataFrame:
                 some = [x or "" for x in texts.slice(first, 256).to_pylist()]
                 ids = pieces.encode(some)
                 for text, own in zip(some[: CHECKED_PER_BATCH * (first == 0)], ids):
-                    if pieces.library.encode(text) != own:
-                        raise ValueError(f"the encoding differs from the library's for {text[:200]!r}")
+                    if pieces.library.encode(text) != own or pieces.library.decode(own) != pieces.decode(own):
+                        raise ValueError(f"the encoding or decoding differs from the library's for {text[:200]!r}")
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(first, 256),

@@ -75,6 +75,10 @@ def test_pieces_equal_the_library(documents, tokenizer_dir):
     for text, ids in zip(texts, own.encode(texts)):
         assert ids == own.library.encode(text) and own.decode(ids) == own.library.decode(ids)
     assert pieces.encode_texts(documents, path).count() == len(odd_texts())
+    own = pieces.PieceModel(path)
+    own._written[own.library.encode("the")[0]] = b" teh"
+    with pytest.raises(ValueError, match="differs"):
+        own.encode(["in the end"])
 
 
 def test_repeated_strings_against_brute_force(spark, documents):
