@@ -3,7 +3,8 @@
 Every detected entity gets a made-up one of the same type and shape, drawn from
 a secret key: digits stay digits, letters keep their case and script, and a
 titled name keeps its gender. An entity has the same surrogate wherever it
-occurs, and a check over all of them keeps two entities from sharing one.
+occurs and however it is written, names are also replaced where they stand
+without a title in the same text, and a check over all of them keeps two entities from sharing one.
 
 Everything is column expressions and joins.
 """
@@ -34,6 +35,11 @@ NAMES = {
     },
 }
 _TITLE = "|".join(x for names in TITLES.values() for x in names)
+_WORD = r"\p{Lu}(?:\p{L}|['-](?!s\b)(?=\p{L}))+"
+#: Kinds that can be written with different separators.
+GROUPED = ["iban", "phone", "national_phone", "ssn", "card"]
+#: Country codes, by the length that their first digits tell.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: What counts as an entity, by type. Where several would start at one place, the first listed wins.
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
@@ -47,7 +53,7 @@ PATTERNS = {
     # area code in brackets, groups of three, three and four, pairs, or a leading 0 and one or two groups
     "national_phone": r"(?<![\w.,/+-])(?:\((?:\d{3}\) ?\d{3}[ .-]\d{4}|0\d{1,4}\) ?\d{3,8}(?:[ -]\d{2,5})?)|\d{3}(?<a>[.-])\d{3}\k<a>\d{4}"
     r"|0[1-9](?<b>[ .-]?)\d{2}(?:\k<b>\d{2}){3}|0\d{2,4}[ /-]\d{5,8}|0\d{2,4}[ /-]\d{3,4}[ -]\d{3,4})(?![ /.-]?\d)\b",
-    "name": rf"\b(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"\b(?:{_TITLE})\.? {_WORD}(?: {_WORD})?",
 }
 ENTITY = "(?U)" + "|".join(f"(?:{x})" for x in PATTERNS.values())
 
@@ -86,24 +92,38 @@ def _letters(digest: Column, entity: Column, first: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), other), "")
 
 
-def _name(digest: Column, entity: Column) -> Column:
-    """The title, then other names of its gender and script, as many as before."""
-    title = F.regexp_extract(entity, rf"^(?:{_TITLE})\.?", 0)
-    female = title.rlike("^(?:" + "|".join(TITLES["female"]) + ")")
-
-    def pick(names: list[str], place: int) -> Column:
-        return F.element_at(F.array(*[F.lit(x) for x in names]), _number(digest, place, len(names)) + 1)
+def _name(digest: Column, kind: Column, name: Column) -> Column:
+    """Another given name of the gender, or family name, in the same script."""
+    def pick(names: list[str]) -> Column:
+        return F.element_at(F.array(*[F.lit(x) for x in names]), _number(digest, 0, len(names)) + 1)
 
     def of(script: str) -> Column:
         known = NAMES[script]
-        given = F.when(female, pick(known["female"], 0)).otherwise(pick(known["male"], 1))
-        # a syllable more makes enough family names for any number of people
+        # a syllable more makes enough names for any number of people
         more = F.translate(F.substring(digest, 20, 4), "0123456789abcdef", "aeiouaeiounrlsmt" if script == "latin" else "аеиоуаеиоунрлсмт")
-        family = F.concat(pick(known["family"], 2), more)
-        two = F.size(F.split(entity, " ")) > 2
-        return F.when(two, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+        first = F.when(kind == "female", pick(known["female"])).when(kind == "male", pick(known["male"])).otherwise(pick(known["family"]))
+        return F.concat(first, more)
+
+    return F.when(name.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
+
+
+def _units(kind: Column, entity: Column) -> Column:
+    """What has a surrogate of its own, however it is written: each name, a number's digits, or a lower-case address."""
+    return (
+        F.when(kind == "name", F.slice(F.split(entity, " "), 2, 2))
+        .when(kind.isin(GROUPED), F.array(F.regexp_replace(entity, "[^+0-9A-Za-z]", "")))
+        .when(kind == "email", F.array(F.lower(entity)))
+        .otherwise(F.array(entity))
+    )
 
-    return F.when(entity.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
+
+def _written_as(entity: Column, drawn: Column) -> Column:
+    """The drawn digits and letters with the entity's separators."""
+    def other(x: Column, i: Column) -> Column:
+        place = F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), "[^+0-9A-Za-z]", ""))
+        return F.when(x.rlike("[+0-9A-Za-z]"), F.substring(drawn, place, F.lit(1))).otherwise(x)
+
+    return F.array_join(F.transform(F.split(entity, ""), other), "")
 
 
 def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
@@ -113,15 +133,15 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
         F.when(kind == "aws_key", 4)
         .when(kind == "password", F.length(F.regexp_extract(entity, r"^\w+\s*[=:]\s*[\"']?", 0)))
         .when(kind == "iban", 2)
-        .when(kind == "phone", F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)))
-        .when(kind == "national_phone", F.length(F.regexp_extract(entity, r"^\(?0?", 0)))
+        .when(kind == "phone", F.length(F.regexp_extract(entity, _COUNTRY, 0)))
+        .when(kind == "national_phone", F.length(F.regexp_extract(entity, "^0?", 0)))
         .otherwise(0)
     )
     address = F.concat_ws(".", F.lit("10"), *[_number(digest, k, 256).cast("string") for k in range(3)])
     host = F.regexp_extract(entity, "@.*", 0)
     mail = F.concat(_letters(digest, F.regexp_extract(entity, "^[^@]*", 0), F.lit(0)), F.regexp_replace(host, "^@.*$", "@example.org"))
     return (
-        F.when(kind == "name", _name(digest, entity)).when(kind == "ip", address).when(kind == "email", mail)
+        F.when(kind.isin("female", "male", "family"), _name(digest, kind, entity)).when(kind == "ip", address).when(kind == "email", mail)
         .otherwise(_letters(digest, entity, kept))
     )
 
@@ -129,21 +149,35 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """A surrogate for each distinct entity: entity, kind, surrogate.
 
-    No two entities share a surrogate and none gets a real entity of the
-    corpus: those that would draw again until all differ.
+    Entities are taken apart into units (see ``_units``). No two units share a
+    surrogate and none gets a real unit of the corpus: those that would draw
+    again until all differ. A name without a title is a unit by itself.
     """
-    kind, entity = F.col("kind"), F.col("entity")
-    known = entities.select("entity").distinct().withColumn("kind", entity_type(entity)).withColumn("attempt", F.lit(0)).checkpoint()
+    kind, entity, unit = F.col("kind"), F.col("entity"), F.col("unit")
+    distinct = entities.select("entity").distinct().withColumn("kind", entity_type(entity))
+    parts = distinct.select("entity", "kind", F.size(_units(kind, entity)).alias("n"), F.posexplode(_units(kind, entity)).alias("place", "unit")).checkpoint()
+    gender = F.when(entity.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b"), "female").otherwise("male")
+    role = F.when(kind == "name", F.when((F.col("n") > 1) & (F.col("place") == 0), gender).otherwise("family")).otherwise(kind)
+    known = parts.groupBy("unit").agg(F.coalesce(F.max(role), F.lit("family")).alias("kind")).withColumn("attempt", F.lit(0)).checkpoint()
     while True:
-        drawn = known.withColumn("surrogate", surrogate(key, kind, entity, F.col("attempt"))).checkpoint()
-        winners = drawn.groupBy("surrogate").agg(F.min("entity").alias("winner"))
-        taken = known.select(F.col("entity").alias("surrogate"), F.lit(True).alias("taken"))
+        drawn = known.withColumn("surrogate", surrogate(key, kind, unit, F.col("attempt"))).checkpoint()
+        winners = drawn.groupBy("surrogate").agg(F.min("unit").alias("winner"))
+        taken = known.select(unit.alias("surrogate"), F.lit(True).alias("taken"))
         checked = drawn.join(winners, "surrogate").join(taken, "surrogate", "left")
-        again = (F.col("entity") != F.col("winner")) | F.col("taken").isNotNull()
-        checked = checked.select("entity", "kind", "surrogate", "attempt", again.alias("again")).checkpoint()
+        again = (unit != F.col("winner")) | F.col("taken").isNotNull()
+        checked = checked.select("unit", "kind", "surrogate", "attempt", again.alias("again")).checkpoint()
         if checked.where("again").isEmpty():
-            return checked.select("entity", "kind", "surrogate")
-        known = checked.select("entity", "kind", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
+            break
+        known = checked.select("unit", "kind", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
+    whole = parts.join(checked.select("unit", "surrogate"), "unit").groupBy("entity", "kind").agg(
+        F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("parts")
+    )
+    joined = F.array_join(F.col("parts.surrogate"), " ")
+    return whole.select(
+        "entity", "kind",
+        F.when(kind == "name", F.concat_ws(" ", F.regexp_extract(entity, rf"^(?:{_TITLE})\.?", 0), joined))
+        .when(kind.isin(GROUPED), _written_as(entity, joined)).otherwise(joined).alias("surrogate"),
+    )
 
 
 def replace_entities(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -163,6 +197,11 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
     body = F.col("row").getField(text)
     found = F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0))
     hit = F.coalesce(body.rlike(r"[@+0-9=:]|" + f"(?:{_TITLE})"), F.lit(False))  # cheap, and true wherever ENTITY fits
+    titled = F.filter(found, lambda x: x.rlike(rf"^(?:{_TITLE})\.? "))
+    names = F.array_distinct(F.flatten(F.transform(titled, lambda x: F.slice(F.split(x, " "), 2, 2))))
+    rows = rows.withColumn("names", F.when(hit, F.sort_array(names, asc=False)))
+    pattern = F.when(F.size("names") > 0, F.concat(F.lit(ENTITY + r"|\b(?:"), F.array_join("names", "|"), F.lit(r")\b"))).otherwise(ENTITY)
+    found = F.when(F.size("names") > 0, F.regexp_extract_all(body, pattern, F.lit(0))).otherwise(found)
     rows = rows.withColumn("entities", F.when(hit, found).otherwise(F.array().cast("array<string>")))
     some = rows.where(F.size("entities") > 0).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     none = rows.where(F.coalesce(F.size("entities"), F.lit(0)) <= 0)
@@ -172,7 +211,7 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
         places.join(known.select("entity", "surrogate"), "entity")
         .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("swaps"))
     )
-    between = F.split(body, ENTITY, -1)
+    between = F.split(body, pattern, -1)
     swapped = F.concat(
         F.array_join(F.zip_with(F.slice(between, 1, F.size("swaps")), "swaps", lambda a, b: F.concat(a, b["surrogate"])), ""),
         F.element_at(between, -1),

@@ -254,6 +254,15 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert ann in got[1].text and ann != bob and "mail.test" not in got[1].text + got[2].text
     assert re.fullmatch(r"Write to \S+@example.org or \+1 \(\d{3}\) \d{3}-\d{4}, card \d{16}\.", got[1].text)
     assert "Keller" not in got[3].text or got[3].text.startswith("Frau ")
+
+
+def test_surrogates_follow_an_entity_through_its_forms(spark):
+    """People, numbers and addresses are made up."""
+    text = "Mr John Smith|Mr Smith's|Smith|John|+1 (375) 555-4393|+1 375 555 4393|Ann@mail.test|ann@mail.test|Smithy"
+    got = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id LONG, text STRING"), "k").first().text.split("|")
+    _, given, family = got[0].split(" ")
+    assert (given, family) != ("John", "Smith") and got[1:4] == [f"Mr {family}'s", family, given]
+    assert re.sub(r"\D", "", got[4]) == re.sub(r"\D", "", got[5]) != "13755554393" and got[6] == got[7] and got[8] == "Smithy"
     assert re.search(r"Госпожа [А-я]+$", got[3].text) and "Иванова" not in got[3].text
     assert got[4].text is None and got[5].text == texts[4][1] and got[5].entities == 7
 
