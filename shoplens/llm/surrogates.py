@@ -197,11 +197,12 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text") -> Data
     body = F.col("row").getField(text)
     found = F.regexp_extract_all(body, F.lit(ENTITY), F.lit(0))
     hit = F.coalesce(body.rlike(r"[@+0-9=:]|" + f"(?:{_TITLE})"), F.lit(False))  # cheap, and true wherever ENTITY fits
-    titled = F.filter(found, lambda x: x.rlike(rf"^(?:{_TITLE})\.? "))
+    rows = rows.withColumn("found", F.when(hit, found))
+    titled = F.filter("found", lambda x: x.rlike(rf"^(?:{_TITLE})\.? "))
     names = F.array_distinct(F.flatten(F.transform(titled, lambda x: F.slice(F.split(x, " "), 2, 2))))
-    rows = rows.withColumn("names", F.when(hit, F.sort_array(names, asc=False)))
+    rows = rows.withColumn("names", F.sort_array(names, asc=False))
     pattern = F.when(F.size("names") > 0, F.concat(F.lit(ENTITY + r"|\b(?:"), F.array_join("names", "|"), F.lit(r")\b"))).otherwise(ENTITY)
-    found = F.when(F.size("names") > 0, F.regexp_extract_all(body, pattern, F.lit(0))).otherwise(found)
+    found = F.when(F.size("names") > 0, F.regexp_extract_all(body, pattern, F.lit(0))).otherwise(F.col("found"))
     rows = rows.withColumn("entities", F.when(hit, found).otherwise(F.array().cast("array<string>")))
     some = rows.where(F.size("entities") > 0).withColumn("id", F.monotonically_increasing_id()).checkpoint()
     none = rows.where(F.coalesce(F.size("entities"), F.lit(0)) <= 0)
