@@ -278,3 +278,10 @@ def partition_audit(events: DataFrame, raw: DataFrame, days: DataFrame) -> DataF
         (raw_rows == good).alias("matches"),
         F.coalesce(F.col("load_runs"), zero).alias("load_runs"),
     )
+
+
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Refused rows of the quarantine table per shard day and reason."""
+    return quarantined.groupBy(parse_day(shard_day()).alias("load_date"), "reason").agg(
+        F.count(F.lit(1)).alias("refused_rows")
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.plans.reports import report_in_order
-from shoplens.sources.tables import Warehouse
+from shoplens.sources.tables import Warehouse, replace_table
 
 # Cell texts blanked on export: the spellings of a missing value.
 NULL_TOKENS = ("nan", "None", "<NA>", "NaT")
@@ -88,7 +88,7 @@ def export_report(
     """
     rows = export_frame(report.repartition(1) if single_file else report, null_tokens)
     name = warehouse.name(export_table(destination))
-    rows.write.format("csv").options(**_CSV_OPTIONS).mode("overwrite").saveAsTable(name)
+    replace_table(spark, rows, name, source="csv", options=_CSV_OPTIONS)
     return spark.table(name).fillna("")
 
 

@@ -17,8 +17,9 @@ Every load follows the same steps:
 Steps 3 to 5 each replace whole partitions with the same content on every
 run, so a run stopped at any point is repaired by running it again with the
 same arguments: no day is lost or doubled and each refused row is
-quarantined once. Rows are never repartitioned by date, which would put a
-whole day in one task; shards already line up with days.
+quarantined once. Source files that lie in day order are written as read;
+otherwise the rows are brought together by day first, a large day in several
+tasks.
 
 ``on_step`` is called with the name of each completed step, for progress
 reporting.
@@ -62,6 +63,9 @@ from shoplens.sources.tables import (
 
 Step = Callable[[str], None]
 
+#: Rows that a file of the raw table should have at least, on average.
+ROWS_PER_FILE = 50_000
+
 STATUS_SCHEMA = (
     "load_date DATE, rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT, status STRING"
 )
@@ -75,6 +79,7 @@ class LoadError(ValueError):
 class ShardCount:
     rows_read: int
     rows_good: int
+    tasks: int = 0  #: tasks that read rows of the shard
 
     @property
     def rows_bad(self) -> int:
@@ -167,11 +172,25 @@ def _check_source_schema(spark: SparkSession, events: DataFrame, warehouse: Ware
 
 def count_shards(shard_rows: DataFrame) -> dict[str, ShardCount]:
     """Rows read and good rows per shard name (one small row per shard)."""
-    counts = shard_rows.groupBy(S.SHARD_COLUMN).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(is_good_row(shard_day(F.col(S.SHARD_COLUMN)))).alias("good"),
+    good = is_good_row(shard_day(F.col(S.SHARD_COLUMN)))
+    counts = (
+        shard_rows.select(S.SHARD_COLUMN, good.alias("good"), F.spark_partition_id().alias("task"))
+        .groupBy(S.SHARD_COLUMN, "task")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
+        .groupBy(S.SHARD_COLUMN)
+        .agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("tasks"))
     )
-    return {r[S.SHARD_COLUMN]: ShardCount(r["n"], r["good"]) for r in counts.collect()}
+    return {r[S.SHARD_COLUMN]: ShardCount(r["n"], r["good"], r["tasks"]) for r in counts.collect()}
+
+
+def in_day_order(counts: Iterable[ShardCount]) -> bool:
+    """Whether writing the rows as they are read gives the days few, large files.
+
+    It does where source files hold the shards one after another; otherwise
+    every task would write a small file for every day.
+    """
+    counts = list(counts)
+    return sum(c.rows_read for c in counts) >= ROWS_PER_FILE * sum(c.tasks for c in counts)
 
 
 def replace_days(
@@ -202,7 +221,8 @@ def replace_days(
     by_day = {day: counts.get(suffix, ShardCount(0, 0)) for day, suffix in shards.items()}
 
     if any(c.rows_good for c in by_day.values()):
-        overwrite_partitions(spark, raw_rows(shard_rows, stamp), warehouse.raw)
+        ordered = in_day_order(counts.get(x, ShardCount(0, 0)) for x in shards.values())
+        overwrite_partitions(spark, raw_rows(shard_rows, stamp), warehouse.raw, ordered)
     _notify(on_step, "raw_written")
 
     bad_shards = [s for s in shards.values() if counts.get(s, ShardCount(0, 0)).rows_bad]
@@ -427,7 +447,7 @@ def append_shard(
     rows = raw_rows(events.where(F.col(S.SHARD_COLUMN) == F.lit(day)), ingested_at or _now())
     aligned = align_to_table(spark, rows, warehouse.raw)
     appended = aligned.count()
-    append_rows(spark, aligned, warehouse.raw)
+    append_rows(spark, aligned, warehouse.raw, in_order=True)  # they are all of one day
     in_day = spark.table(warehouse.raw).where(F.col(S.PARTITION_COLUMN) == F.lit(date)).count()
     return spark.createDataFrame(
         [(date, appended, in_day)], "load_date DATE, rows_appended BIGINT, rows_in_day BIGINT"

@@ -20,15 +20,19 @@ from shoplens import schema as S
 from shoplens.operators import (
     approx,
     catalog,
+    journeys,
     metrics,
+    orders,
     pages,
     products,
+    propensity,
     quality,
     sessions,
     shards,
     visitors,
 )
-from shoplens.plans import ingest, profiles, refresh
+from shoplens.functions.dates import check_day
+from shoplens.plans import ingest, profiles, refresh, reports
 from shoplens.sources.events import (
     read_load_requests,
     read_product_catalog,
@@ -432,3 +436,37 @@ def visitor_country_history(
     """Merge all visitor snapshots into the country history and return it."""
     wh = _warehouse(spark, warehouse)
     return profiles.merge_country_history(spark, read_visitor_profiles(spark, source_dir), wh)
+
+
+# Orders, journeys and predictions ------------------------------------------
+
+
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in one transaction, counted per week."""
+    return orders.product_affinity(loaded(spark, source_dir))
+
+
+def sold_against_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product sold for against its catalog price at the time of each sale."""
+    return orders.sold_against_list_price(loaded(spark, source_dir), read_product_catalog(spark, source_dir))
+
+
+def build_order_table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the table of orders, partitioned by order date, and return it."""
+    wh = _warehouse(spark, warehouse)
+    return reports.build_order_table(spark, loaded(spark, source_dir), wh)
+
+
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each page leads to each next page within a visit."""
+    return journeys.page_transitions(loaded(spark, source_dir))
+
+
+def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases per day and the last campaign that the visitor followed in 30 days."""
+    return journeys.campaign_attribution(loaded(spark, source_dir))
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str, day: str = "20210123") -> DataFrame:
+    """How likely each recently active visitor is to buy in the week after ``day``."""
+    return propensity.purchase_propensity(loaded(spark, source_dir), check_day(day))

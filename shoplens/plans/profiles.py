@@ -1,8 +1,8 @@
 """Merging visitor snapshots into the current-profile and country-history tables.
 
 Both merges combine the stored state with the incoming snapshots in one
-aggregate and replace the table through a staging table, so the new version
-is read from the old one without overwriting a table while reading it.
+aggregate and write the new version of the table beside the old one, which is
+read meanwhile.
 The winner per visitor is decided by an ordering on the snapshot itself, so
 the result is the same whatever order snapshots are merged in, and merging
 the same snapshot again does not change which row wins.

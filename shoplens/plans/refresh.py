@@ -36,12 +36,8 @@ def refresh_all(
 
     ingest.load_range(spark, events, warehouse, start, end, ingested_at, on_step)
     step("loaded")
-    reports.build_daily_report(spark, warehouse)
-    step("daily_built")
-    reports.build_weekly_report(spark, warehouse)
-    step("weekly_built")
-    reports.build_product_report(spark, warehouse)
-    step("product_built")
+    reports.build_reports(spark, warehouse)
+    step("reports_built")
     summary = export.export_reports(spark, warehouse)
     step("exported")
     return summary

@@ -1,7 +1,7 @@
 """Building the stored reports from the raw table.
 
-Each report is fully replaced on every build (written to a staging table
-and swapped in, so a failed build leaves the previous version). The daily
+Each report is fully replaced on every build; a failed build leaves the
+previous version. The daily
 report is partitioned by day and the weekly report by week; the incremental
 refresh rewrites only the partitions of days whose raw rows changed.
 
@@ -12,12 +12,13 @@ columns it needs; the wide raw table is never cached.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schema as S
-from shoplens.operators import metrics, products
+from shoplens.operators import metrics, orders, products
 from shoplens.sources.tables import (
     Warehouse,
     drop_partitions,
@@ -53,10 +54,15 @@ def build_product_report(spark: SparkSession, warehouse: Warehouse) -> DataFrame
     return spark.table(name)
 
 
+BUILDS = (build_daily_report, build_weekly_report, build_product_report)
+
+
 def build_reports(spark: SparkSession, warehouse: Warehouse) -> None:
-    build_daily_report(spark, warehouse)
-    build_weekly_report(spark, warehouse)
-    build_product_report(spark, warehouse)
+    """Build the three reports side by side; raises if one fails, once all have ended."""
+    with ThreadPoolExecutor(len(BUILDS)) as pool:
+        builds = [pool.submit(build, spark, warehouse) for build in BUILDS]
+    for build in builds:
+        build.result()
 
 
 def refresh_daily_report_days(
@@ -88,3 +94,11 @@ def report_in_order(report: DataFrame) -> DataFrame:
     """
     first = DAILY_KEY if DAILY_KEY in report.columns else "report_week"
     return report.select(first, *[c for c in report.columns if c != first])
+
+
+def build_order_table(spark: SparkSession, loaded: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of orders (partitioned by ``order_date``) and return it."""
+    rows = orders.order_table(loaded)
+    name = warehouse.name(warehouse.orders)
+    replace_table(spark, rows, name, partition_by="order_date")
+    return spark.table(name).select(*rows.columns)

@@ -1,26 +1,36 @@
-"""Catalog tables of a warehouse: creation, partition replacement and swaps.
-
-Tables are managed Parquet tables in the session catalog, so dropping a
-partition removes its files and the catalog stays the single source of truth
-for what a table holds. Day-partitioned tables are created with
-``partitionOverwriteMode=dynamic`` as a table option: an overwriting insert
-then replaces only the partitions present in the new rows. (Passing the
-option to ``insertInto`` is ignored and would wipe every other day, so a
-table without it is refused.)
-
-Reports are replaced by writing a staging table and swapping it in, so a
-failed rebuild leaves the previous report intact.
+"""The tables of a warehouse: creation, partition replacement, full replacement.
+
+A warehouse is a folder that outlives the process. Each table has its own
+subfolder with its rows (``rows-0`` or ``rows-1``) and a short definition
+(``definition-0`` or ``definition-1``): schema, partition column, format, and
+which of the two holds the rows. ``open_warehouse`` reads the definitions and
+registers every table in the session's catalog, so no metastore server is
+needed and a new process finds what earlier ones left.
+
+A full replacement writes the new rows beside the old ones and then a
+definition of a higher version. A process killed at any point before that
+leaves the old table as it was, and the next replacement writes over the
+unfinished rows. Only one process at a time may write to a table.
+
+Partitioned tables are created with ``partitionOverwriteMode=dynamic`` as a
+table option: an overwriting insert then replaces only the partitions present
+in the new rows. (Passing the option to ``insertInto`` is ignored and would
+wipe every other partition, so a table without it is refused.)
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DYNAMIC_OPTION = "partitionOverwriteMode"
 
@@ -76,6 +86,7 @@ class Warehouse:
     daily_report: str = "daily_metrics_report"
     weekly_report: str = "weekly_metrics_report"
     product_report: str = "product_metrics_report"
+    orders: str = "orders"
     profiles: str = "visitor_profiles_current"
     country_history: str = "visitor_country_history"
 
@@ -92,9 +103,11 @@ class Warehouse:
 
 
 def open_warehouse(spark: SparkSession, database: str, location: str | None = None) -> Warehouse:
-    """Create the database if missing (optionally at ``location``) and describe it."""
+    """Create the database if missing (optionally at ``location``) and register its stored tables."""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    for table, definition in _definitions(spark, _folder(spark, f"`{database}`.*")).items():
+        _register(spark, f"`{database}`.`{table}`", definition)
     return Warehouse(database=database)
 
 
@@ -109,45 +122,92 @@ def scratch_warehouse(spark: SparkSession, prefix: str = "shoplens") -> Warehous
     return open_warehouse(spark, database, f"{shared_dir(spark)}/shoplens/{database}")
 
 
-def _staged(spark: SparkSession, name: str) -> list[str]:
-    """Complete new versions of a table whose replacement was stopped."""
-    database, table = [p.strip("`") for p in name.split(".", 1)]
-    found = spark.sql(f"SHOW TABLES IN `{database}` LIKE '{table}__staging_*'").collect()
-    return [f"`{database}`.`{r.tableName}`" for r in found]
+def _parts(name: str) -> list[str]:
+    return [p.strip("`") for p in name.split(".", 1)]
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    """Whether the table is there; one whose replacement was stopped half-way is completed first."""
-    if spark.catalog.tableExists(name.replace("`", "")):
-        return True
-    staged = _staged(spark, name)
-    if staged:
-        _save(spark.table(staged[0]), name, _partition_column(spark, staged[0]))
-    return bool(staged)
+def _folder(spark: SparkSession, name: str) -> str:
+    """The table's folder; that of the database for the table name ``*``."""
+    database, table = _parts(name)
+    base = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    return base if table == "*" else f"{base}/{table}"
+
+
+def _definitions(spark: SparkSession, folder: str, table: str = "*") -> dict[str, dict]:
+    """The latest definition of each table in a database's folder."""
+    try:
+        found = spark.read.text(f"{folder}/{table}/definition-*").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest: dict[str, dict] = {}
+    for definition in sorted((json.loads(r.value) for r in found), key=lambda x: x["version"]):
+        latest[definition["table"]] = definition
+    return latest
+
+
+def _register(spark: SparkSession, name: str, definition: dict) -> None:
+    """Make the session's catalog show the table as its definition says."""
+    columns = StructType.fromJson(definition["schema"]).toDDL()
+    options = ", ".join(f"'{k}' '{v}'" for k, v in definition["options"].items())
+    partition = definition["partition_by"]
+    path = f"{_folder(spark, name)}/rows-{definition['rows']}"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING {definition['format']}"
+        + (f" OPTIONS ({options})" if options else "")
+        + (f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition)})" if partition else "")
+        + f" LOCATION '{path}'"
+    )
+    if partition:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+
+
+def _stored(schema: StructType) -> dict:
+    """The schema as files give it back, where any value may be NULL."""
+    text = schema.json()
+    for flag in ("nullable", "containsNull", "valueContainsNull"):
+        text = text.replace(f'"{flag}":false', f'"{flag}":true')
+    return json.loads(text)
 
 
-def _save(rows: DataFrame, name: str, partition_by: str | None) -> None:
-    writer = by_partition(rows, partition_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.option(DYNAMIC_OPTION, "dynamic").partitionBy(partition_by)
-    writer.saveAsTable(name)
+def _define(spark: SparkSession, name: str, **changes: object) -> None:
+    """Store a new definition of the table: the latest one with ``changes``.
+
+    It takes the place of the last but one, so a killed write leaves the
+    latest one readable.
+    """
+    table = _parts(name)[1]
+    last = _definitions(spark, _folder(spark, f"{name.split('.')[0]}.*"), table).get(table, {"version": 0})
+    new = last | {"table": table, "version": last["version"] + 1} | changes
+    text = spark.createDataFrame([(json.dumps(new),)], "value STRING").coalesce(1)
+    text.write.mode("overwrite").text(f"{_folder(spark, name)}/definition-{new['version'] % 2}")
+    _register(spark, name, new)
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name.replace("`", ""))
 
 
 def create_partitioned_table(
-    spark: SparkSession, name: str, rows: DataFrame, partition_column: str
+    spark: SparkSession, name: str, rows: DataFrame, *partition_columns: str
 ) -> bool:
     """Create an empty table with the rows' schema unless it exists; True if created."""
     if table_exists(spark, name):
         return False
-    (
-        rows.limit(0)
-        .write.option(DYNAMIC_OPTION, "dynamic")
-        .partitionBy(partition_column)
-        .saveAsTable(name)
-    )
+    replace_table(spark, rows.limit(0), name, partition_columns)
     return True
 
 
+def add_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Give the table a schema that has all its columns and fields, and more.
+
+    No data file is touched: rows stored before have NULL in what is new.
+    """
+    _define(spark, name, schema=_stored(schema))
+
+
 def _storage_properties(spark: SparkSession, name: str) -> str:
     for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
         if row["col_name"] == "Storage Properties":
@@ -184,75 +244,92 @@ def align_to_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame
     return rows.select(*[have[f.name.lower()].name for f in target.fields])
 
 
-def by_partition(rows: DataFrame, partition_column: str | None) -> DataFrame:
+def by_partition(rows: DataFrame, partition_columns: list[str]) -> DataFrame:
     """Bring the rows of each table partition together before a partitioned write.
 
     Otherwise every task would open a file for every partition. Spark sizes
     the tasks from the data while it runs: small partitions share a task, and
     a large one is split over as many tasks and files as it needs.
     """
-    return rows if partition_column is None else rows.hint("rebalance", F.col(partition_column))
+    return rows.hint("rebalance", *[F.col(c) for c in partition_columns]) if partition_columns else rows
+
+
+def _partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def _partition_column(spark: SparkSession, name: str) -> str | None:
-    for column in spark.catalog.listColumns(name):
-        if column.isPartition:
-            return column.name
-    return None
+def partition_values(spark: SparkSession, name: str) -> set[str]:
+    """The values, as text, of the partitions that the table has."""
+    return {unquote(r.partition.split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, name: str) -> None:
-    """Replace exactly the partitions present in ``rows``; others stay."""
+def overwrite_partitions(
+    spark: SparkSession, rows: DataFrame, name: str, in_order: bool = False
+) -> None:
+    """Replace exactly the partitions present in ``rows``; others stay.
+
+    Rows that lie ``in_order`` of the partitions already are written as they
+    are read, without a shuffle.
+    """
     require_dynamic_overwrite(spark, name)
     aligned = align_to_table(spark, rows, name)
-    by_partition(aligned, _partition_column(spark, name)).write.insertInto(
-        name, overwrite=True
-    )
+    columns = [] if in_order else _partition_columns(spark, name)
+    by_partition(aligned, columns).write.insertInto(name, overwrite=True)
 
 
-def append_rows(spark: SparkSession, rows: DataFrame, name: str) -> None:
+def append_rows(
+    spark: SparkSession, rows: DataFrame, name: str, in_order: bool = False
+) -> None:
     """Append rows, matched to the table's columns by name; keeps duplicates."""
     aligned = align_to_table(spark, rows, name)
-    by_partition(aligned, _partition_column(spark, name)).write.insertInto(name)
-
-
-def _partition_literal(value: object) -> str:
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    text = str(value).replace("'", "''")
-    return f"'{text}'"
+    columns = [] if in_order else _partition_columns(spark, name)
+    by_partition(aligned, columns).write.insertInto(name)
 
 
 def drop_partitions(
-    spark: SparkSession, name: str, column: str, values: Iterable[object], batch: int = 200
+    spark: SparkSession, name: str, column: str, values: Iterable[object]
 ) -> None:
-    """Drop the listed partitions (missing ones are ignored), in batches."""
-    values = list(values)
-    for i in range(0, len(values), batch):
-        specs = ", ".join(
-            f"PARTITION ({column}={_partition_literal(v)})" for v in values[i : i + batch]
-        )
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+    """Empty the listed partitions; missing ones are ignored.
+
+    Overwriting a partition with no rows removes its files as well as its
+    entry in the catalog.
+    """
+    present = partition_values(spark, name)
+    others = [f for f in spark.table(name).schema if f.name != column]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in others)
+    for value in values:
+        text = value.isoformat() if isinstance(value, dt.date) else str(value)
+        if text in present:
+            literal = text.replace("'", "\\'")
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = '{literal}') SELECT {nothing} WHERE false"
+            )
 
 
 def replace_table(
-    spark: SparkSession, rows: DataFrame, name: str, partition_by: str | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    name: str,
+    partition_by: str | Iterable[str] | None = None,
+    source: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> None:
-    """Fully replace a table with ``rows`` through a staging table.
-
-    The new version is written completely to a staging table before the old
-    table is dropped, so a failure while computing leaves the old version in
-    place; the table is then recreated from the staging copy. After a stop
-    between the two, ``table_exists`` completes the table from the staging
-    copy, which enters the catalog only when it is whole. (Renaming the
-    staging table instead would leave the catalog's partition locations
-    pointing at the staging folder.)
+    """Fully replace a table with ``rows``, which may be computed from it.
+
+    The new version is written completely beside the old one before it takes
+    its place; a failure or a stop before that leaves the old version.
     """
-    if table_exists(spark, name):
-        for old in _staged(spark, name):
-            spark.sql(f"DROP TABLE {old}")
-    staging = f"{name[:-1]}__staging_{uuid.uuid4().hex[:8]}`"
-    _save(rows, staging, partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _save(spark.table(staging), name, partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    partition = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    table = _parts(name)[1]
+    last = _definitions(spark, _folder(spark, f"{name.split('.')[0]}.*"), table).get(table)
+    place = 1 - last["rows"] if last else 0
+    options = dict(options or {})
+    writer = by_partition(rows, partition).write.format(source).options(**options).mode("overwrite")
+    if partition:
+        writer = writer.partitionBy(*partition)
+        options[DYNAMIC_OPTION] = "dynamic"
+    writer.save(f"{_folder(spark, name)}/rows-{place}")
+    schema = StructType([f for f in rows.schema if f.name not in partition] + [rows.schema[c] for c in partition])
+    _define(
+        spark, name, rows=place, schema=_stored(schema), partition_by=partition, format=source, options=options
+    )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from shoplens import schema as S
 from shoplens.functions.dates import is_day_text, parse_day
 from shoplens.operators.shards import is_good_row
-from shoplens.sources.tables import overwrite_partitions, replace_table, table_exists
+from shoplens.sources.tables import create_partitioned_table, overwrite_partitions, replace_table, table_exists
 
 BATCH_COLUMN = "_batch_id"
 
@@ -58,14 +58,7 @@ def land_batch(
     with the same rows, so landing is idempotent.
     """
     tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-    if not table_exists(spark, table):
-        columns = [c for c in (partition_column, BATCH_COLUMN) if c]
-        (
-            tagged.limit(0)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*columns)
-            .saveAsTable(table)
-        )
+    create_partitioned_table(spark, table, tagged, *[c for c in (partition_column, BATCH_COLUMN) if c])
     overwrite_partitions(spark, tagged, table)
 
 
@@ -73,7 +66,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: lis
     """Replace the rows of ``table`` whose keys appear in ``updates``, add new ones.
 
     Applying the same updates twice leaves the same table. The table is
-    rewritten through a staging copy (Parquet tables have no MERGE).
+    rewritten beside the old version (Parquet tables have no MERGE).
     """
     if not table_exists(spark, table):
         replace_table(spark, updates, table)

@@ -1,5 +1,6 @@
 """Table replacement after a stop, exports of awkward names, and loads of many shards."""
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -15,29 +16,52 @@ def warehouse(spark):
     return tables.scratch_warehouse(spark, "swap")
 
 
-def test_stopped_replacement_is_completed(spark, warehouse, monkeypatch):
-    name = warehouse.name("report")
-    tables.replace_table(spark, spark.range(3), name)
-    save = tables._save
+def reopened(spark, warehouse):
+    """The same folder as a new process would find it, with nothing in its catalog."""
+    location = spark.catalog.getDatabase(warehouse.database).locationUri
+    return tables.open_warehouse(spark, f"again_{uuid.uuid4().hex[:8]}", location)
+
+
+def ids(spark, warehouse, table="report"):
+    return sorted(r.id for r in spark.table(warehouse.name(table)).collect())
+
 
-    def stop_at_second_copy(rows, target, partition_by):
-        if target == name:
-            raise RuntimeError("stopped")
-        save(rows, target, partition_by)
+def test_stopped_replacement_leaves_the_old_version(spark, warehouse, monkeypatch):
+    tables.replace_table(spark, spark.range(3), warehouse.name("report"))
+    define = tables._define
 
-    monkeypatch.setattr(tables, "_save", stop_at_second_copy)
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "_define", stop)
     with pytest.raises(RuntimeError):
-        tables.replace_table(spark, spark.range(5), name)
-    monkeypatch.setattr(tables, "_save", save)
-    assert not spark.catalog.tableExists(f"{warehouse.database}.report")
-    assert tables.table_exists(spark, name)
-    assert sorted(r.id for r in spark.table(name).collect()) == list(range(5))
-    tables.replace_table(spark, spark.range(2), name)
-    assert spark.table(name).count() == 2
+        tables.replace_table(spark, spark.range(5), warehouse.name("report"))
+    monkeypatch.setattr(tables, "_define", define)
+    later = reopened(spark, warehouse)
+    assert ids(spark, warehouse) == ids(spark, later) == [0, 1, 2]
+    for n in (6, 4, 0):
+        tables.replace_table(spark, spark.range(n), later.name("report"))
+        assert ids(spark, later) == ids(spark, reopened(spark, later)) == list(range(n))
+
+
+def test_partitions_outlive_the_catalog(spark, warehouse):
+    name = warehouse.name("report")
+    day = F.date_add(F.lit("2021-01-01").cast("date"), F.col("id").cast("int") % 3)
+    rows = spark.range(9).withColumn("text", F.lit("it's")).withColumn("day", day)
+    assert tables.create_partitioned_table(spark, name, rows, "day")
+    assert ids(spark, reopened(spark, warehouse)) == []
+    tables.append_rows(spark, rows, name)
+    later = reopened(spark, warehouse)
+    name = later.name("report")
+    assert not tables.create_partitioned_table(spark, name, rows, "day")
+    tables.drop_partitions(spark, name, "day", [dt.date(2021, 1, 2), dt.date(2021, 1, 9)])
+    assert ids(spark, later) == ids(spark, reopened(spark, later)) == [0, 2, 3, 5, 6, 8]
+    tables.overwrite_partitions(spark, rows.where("id = 3"), name, in_order=True)
+    assert ids(spark, reopened(spark, later)) == [2, 3, 5, 8]
 
 
 def test_partitioned_write_has_no_fixed_task_for_a_day(spark):
-    plan = tables.by_partition(spark.range(10).withColumn("day", F.lit(1)), "day")
+    plan = tables.by_partition(spark.range(10).withColumn("day", F.lit(1)), ["day"])
     assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
 
 
