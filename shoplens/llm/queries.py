@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import fingerprints, languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages, surrogates
+from shoplens.llm import fingerprints, languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages, resampling, surrogates, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,20 @@ def surrogate_documents(spark: SparkSession, sf_dir: str, key: str | None = None
     """
     key = key or spark.conf.get("spark.shoplens.surrogateKey", "public key for trials")
     return surrogates.replace_entities(_table(spark, sf_dir, "documents").select("doc_id", "text"), key)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from labels outside a held-out fifth."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
+    model = toxicity.learn(documents, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn with a preference for words that benchmark texts use."""
+    documents, benchmark = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark")
+    return resampling.resample(documents, benchmark).select("doc_id", "n_features", "weight", "score", "rank")

@@ -90,13 +90,20 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each row's first word.
+#: Bytes that stand between words of letters and digits: all other ASCII ones.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-    The third array has one more entry than there are rows.
+
+def words(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, and each row's first word.
+
+    Words are runs without bytes flagged in ``between``, which is ASCII white
+    space unless given. The third array has one more entry than there are rows.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~between[data]
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # a row's edge cuts a word that touches it on both sides
@@ -107,6 +114,22 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def join_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's words joined by one space: the bytes, the words' new starts, the rows' offsets."""
+    size = ends - starts + 1
+    last = first[1:][np.diff(first) > 0] - 1
+    size[last] -= 1
+    edges = np.concatenate([[0], np.cumsum(size)])
+    joined = np.full(edges[-1], 0x20, np.uint8)
+    length = ends - starts
+    shift = np.cumsum(length) - length  # from a word's letters to those of all words before it
+    letters = np.arange(int(length.sum()))
+    joined[letters + np.repeat(edges[:-1] - shift, length)] = data[letters + np.repeat(starts - shift, length)]
+    return joined, edges[:-1], edges[first]
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case; all others stay."""
     return _LOWER[data]
