@@ -203,7 +203,7 @@ def test_refresh_restart_leaves_no_partial_report(spark, golden):
     wh = scratch_warehouse(spark)
 
     def stop(name):
-        if name == "daily_built":
+        if name == "reports_built":
             raise Stop(name)
 
     with pytest.raises(Stop):
