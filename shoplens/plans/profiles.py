@@ -14,26 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import visitors
-from shoplens.sources.tables import Warehouse, replace_table, table_exists
+from shoplens.sources.tables import Warehouse, append_rows, replace_table, table_exists
 
+VISITOR = visitors.VISITOR
 COUNT = "snapshots"
 
 
+def _digests(snapshots: DataFrame) -> DataFrame:
+    """Each distinct snapshot's visitor and digest; NULLs are equal, and so are 0.0 and -0.0."""
+    text = F.to_json(F.struct(*sorted(snapshots.columns)), {"ignoreNullFields": "false"})
+    positive = F.regexp_replace(text, r"(?<=[:,\[])-0\.0(?=[,}\]])", "0.0")
+    return snapshots.select(VISITOR, F.sha2(positive.cast("binary"), 256).alias("digest")).distinct()
+
+
 def upsert_profiles(spark: SparkSession, snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge snapshots into the current-profile table keyed by ``user_pseudo_id``.
 
     A stored profile is overwritten only by a snapshot with a greater
     (``last_updated_date``, ``occurrence_date``, ``last_active_timestamp``).
-    ``snapshots`` counts the snapshot rows merged for the visitor.
+    ``snapshots`` counts the visitor's distinct snapshots, of which a second
+    table keeps digests. Merging a snapshot again changes nothing, so a stopped
+    merge is completed by repeating it.
     """
-    name = warehouse.name(warehouse.profiles)
-    incoming = snapshots.withColumn("_snapshots", F.lit(1).cast("bigint"))
+    name, seen = warehouse.name(warehouse.profiles), warehouse.name(f"{warehouse.profiles}_seen")
+    new = _digests(snapshots)
+    if table_exists(spark, seen):
+        append_rows(spark, new.join(spark.table(seen), new.columns, "left_anti"), seen)
+    else:
+        replace_table(spark, new, seen)
+    incoming = snapshots
     if table_exists(spark, name):
-        stored = spark.table(name).withColumnRenamed(COUNT, "_snapshots")
-        incoming = stored.unionByName(incoming)
-    merged = visitors.latest_profiles(incoming).withColumnRenamed("_snapshots", COUNT)
-    replace_table(spark, merged, name)
-    return spark.table(name)
+        incoming = spark.table(name).drop(COUNT).unionByName(snapshots)
+    counts = spark.table(seen).groupBy(VISITOR).agg(F.count(F.lit(1)).alias(COUNT))
+    latest = visitors.latest_profiles(incoming).select(*snapshots.columns)
+    replace_table(spark, latest.join(counts, VISITOR), name)
+    return spark.table(name).select(*snapshots.columns, COUNT)
 
 
 def merge_country_history(

@@ -44,6 +44,16 @@ def enrich_batch(good: DataFrame) -> DataFrame:
     )
 
 
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table that a stream maintains, as it is now.
+
+    Streams run in a session of their own, so the files that this one remembers
+    for the table may be gone.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def land_batch(
     spark: SparkSession,
     rows: DataFrame,

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schema as S
-from shoplens.functions.dates import micros_hour_start, micros_to_timestamp
+from shoplens.functions.dates import MICROS_PER_HOUR, micros_hour_start, parse_day
 from shoplens.functions.money import as_money
 from shoplens.operators import metrics
 from shoplens.operators.products import event_items, named
-from shoplens.operators.shards import rejection_reason
+from shoplens.plans.ingest import bootstrap_raw_table, quarantine_table_rows, raw_rows
+from shoplens.plans.profiles import upsert_profiles
 from shoplens.sources.tables import (
     Warehouse,
+    append_rows,
     create_partitioned_table,
     drop_partitions,
     overwrite_partitions,
+    replace_table,
+    table_exists,
 )
 from shoplens.streaming.common import (
+    BATCH_COLUMN,
+    current_table,
     daily_shard_rows,
     enrich_batch,
     good_stream_rows,
@@ -46,60 +52,59 @@ def _start(writer, checkpoint: str, trigger: dict | None, path: str | None = Non
     return writer.start(path) if path else writer.start()
 
 
-# Ingestion and de-duplication: file sinks ----------------------------------
+# Ingestion and de-duplication -----------------------------------------------
 
 
 def start_ingest(
-    stream: DataFrame,
-    raw_path: str,
-    quarantine_path: str,
-    checkpoint_dir: str,
-    trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Append good rows to the day-partitioned raw folder, refused rows to quarantine.
+    stream: DataFrame, warehouse: Warehouse, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append arriving good rows to the raw table and refused ones to quarantine.
 
-    Two file-sink queries share the source. A file sink commits each batch
-    to its log only after its files are written, and readers of the folder
-    see committed batches only, so a restart neither loses nor repeats
-    rows. A late row lands in its own day's partition.
+    A late row lands in its own day. All rows of a batch carry one load time,
+    which is stored before the first of them is written. If the batch has to be
+    repeated after a stop, rows with that time are taken out first, so none is
+    lost or written twice. One such stream may write to a warehouse at a time.
     """
-    shards = daily_shard_rows(stream)
-    good = enrich_batch(good_stream_rows(shards))
-    refused = (
-        shards.withColumn("reason", rejection_reason(F.col(S.SHARD_COLUMN)))
-        .where(F.col("reason").isNotNull())
-        .withColumn(S.INGESTION_COLUMN, F.current_timestamp())
-    )
-    raw = good.writeStream.format("parquet").partitionBy(S.PARTITION_COLUMN)
-    bad = refused.writeStream.format("parquet").partitionBy(S.SHARD_COLUMN)
-    return [
-        _start(raw, f"{checkpoint_dir}/raw", trigger, raw_path),
-        _start(bad, f"{checkpoint_dir}/quarantine", trigger, quarantine_path),
-    ]
-
-
-def ingest_summary(
-    spark: SparkSession, stream: DataFrame, raw_path: str, quarantine_path: str
-) -> DataFrame:
-    """Per daily shard: rows landed in the raw folder and rows quarantined."""
-    raw_schema = enrich_batch(good_stream_rows(stream)).schema
-    refused_schema = (
-        stream.withColumn("reason", F.lit("")).withColumn(S.INGESTION_COLUMN, F.current_timestamp())
-    ).schema
-    raw = spark.read.schema(raw_schema).parquet(raw_path)
-    refused = spark.read.schema(refused_schema).parquet(quarantine_path)
-    loaded = raw.groupBy(F.col(S.PARTITION_COLUMN).alias("load_date")).agg(
-        F.count(F.lit(1)).alias("rows_loaded")
-    )
-    quarantined = refused.groupBy(
-        F.to_date(F.col(S.SHARD_COLUMN), "yyyyMMdd").alias("load_date")
-    ).agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    both = loaded.join(quarantined, on="load_date", how="full")
-    zero = F.lit(0).cast("bigint")
-    return both.select(
-        "load_date",
-        F.coalesce("rows_loaded", zero).alias("rows_loaded"),
-        F.coalesce("rows_quarantined", zero).alias("rows_quarantined"),
+    log = warehouse.name("ingested_batch")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bootstrap_raw_table(spark, batch, warehouse)
+        last = spark.table(log).first() if table_exists(spark, log) else None
+        repeated = last is not None and last.batch_id == batch_id
+        stamp = last.loaded_at if repeated else dt.datetime.now(dt.timezone.utc)
+        if not repeated:
+            row = spark.createDataFrame([(batch_id, stamp)], "batch_id BIGINT, loaded_at TIMESTAMP")
+            replace_table(spark, row, log)
+        good, refused = raw_rows(batch, stamp), quarantine_table_rows(batch, stamp)
+        for rows, name, partition in (
+            (good, warehouse.raw, S.PARTITION_COLUMN), (refused, warehouse.quarantined, S.SHARD_COLUMN)
+        ):
+            if repeated:
+                _take_out(spark, name, partition, stamp)
+            append_rows(spark, rows, name)
+
+    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
+
+
+def _take_out(spark: SparkSession, name: str, partition: str, stamp: dt.datetime) -> None:
+    """Remove the rows with a load time, rewriting only the partitions that hold some."""
+    table = spark.table(name)
+    of_batch = F.coalesce(F.col(S.INGESTION_COLUMN) == F.lit(stamp), F.lit(False))
+    found = table.groupBy(partition).agg(F.count_if(of_batch).alias("n"), F.count(F.lit(1)).alias("all")).where("n > 0")
+    found = found.collect()
+    partly = [r[partition] for r in found if r["n"] < r["all"]]
+    if partly:
+        overwrite_partitions(spark, table.where(F.col(partition).isin(partly) & ~of_batch), name)
+    drop_partitions(spark, name, partition, [r[partition] for r in found if r["n"] == r["all"]])
+
+
+def ingest_summary(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Per day: rows in the raw table and rows of its shard in quarantine."""
+    raw = current_table(spark, warehouse.raw).select(F.col(S.PARTITION_COLUMN).alias("load_date"), F.lit(1).alias("good"))
+    refused = current_table(spark, warehouse.quarantined).select(parse_day(S.SHARD_COLUMN).alias("load_date"), F.lit(0).alias("good"))
+    return raw.unionByName(refused).groupBy("load_date").agg(
+        F.count_if(F.col("good") == 1).alias("rows_loaded"), F.count_if(F.col("good") == 0).alias("rows_quarantined")
     )
 
 
@@ -176,7 +181,7 @@ def stream_report(spark: SparkSession, warehouse: Warehouse, period: str = "day"
         table, key = warehouse.name(warehouse.daily_report), S.DAILY_REPORT_NAMES["period"]
     else:
         table, key = warehouse.name(warehouse.weekly_report), "report_week"
-    report = spark.table(table)
+    report = current_table(spark, table)
     return report.select(key, *[c for c in report.columns if c != key])
 
 
@@ -221,32 +226,13 @@ def start_profile_upsert(
 ) -> StreamingQuery:
     """Merge arriving visitor snapshots into the current-profile table.
 
-    A streaming aggregation per visitor keeps the winning snapshot (greatest
-    ``last_updated_date``, ``occurrence_date``, ``last_active_timestamp``)
-    and the snapshot count in Spark's state store; each batch's changed
-    visitors replace their rows in the table.
+    Merging is idempotent, so a batch that is repeated after a stop changes
+    nothing, and no state is kept but the tables themselves.
     """
-    columns = [c for c in stream.columns if c != VISITOR]
-    order = F.struct(
-        F.col("last_updated_date"),
-        F.col("occurrence_date"),
-        F.col("last_active_timestamp"),
-        F.struct(*columns),
-    )
-    current = stream.groupBy(VISITOR).agg(
-        F.max_by(F.struct(*columns), order).alias("_row"),
-        F.count(F.lit(1)).alias("snapshots"),
-    )
-    table = warehouse.name(warehouse.profiles)
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(VISITOR, "_row.*", "snapshots").persist()
-        try:
-            upsert_by_key(batch.sparkSession, updates, table, [VISITOR])
-        finally:
-            updates.unpersist()
+        upsert_profiles(batch.sparkSession, batch, warehouse)
 
-    return _start(current.writeStream.outputMode("update").foreachBatch(process), checkpoint_dir, trigger)
+    return _start(stream.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 # Event-time windows ---------------------------------------------------------
@@ -262,33 +248,53 @@ def start_hourly_counts(
     """Count events and purchases per event-time hour, accepting rows up to a day late.
 
     A row is accepted when ``received_at`` is at most the allowed lateness
-    after its event time; other rows count only as dropped. Each batch's
-    per-hour partial counts land under its batch id (idempotent on replay);
-    ``hourly_counts`` adds them up.
+    after its event time; other rows count only as dropped. Each batch's counts
+    per hour land under its batch id. An hour's events and purchases are stored
+    once, by the batch whose arrival times reach the allowed lateness after the
+    hour's end; dropped rows can come later still and stay current. Repeating a
+    batch writes the same again.
     """
-    table = warehouse.name("hourly_event_count_parts")
+    parts_table = warehouse.name(HOUR_PARTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good = good_stream_rows(batch)
+        spark = batch.sparkSession
         delay = F.unix_micros(F.col("received_at")) - F.col("event_timestamp")
         accepted = F.coalesce(delay <= F.lit(allowed_lateness_micros), F.lit(False))
-        parts = good.groupBy(micros_hour_start("event_timestamp").alias("window_start")).agg(
+        arrived = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        parts = good_stream_rows(batch).groupBy(micros_hour_start("event_timestamp").alias("window_start")).agg(
             F.count_if(accepted).alias("events"),
             F.count_if(accepted & (F.col("event_name") == F.lit(S.PURCHASE))).alias("purchases"),
             F.count_if(~accepted).alias("dropped_late"),
         )
-        land_batch(batch.sparkSession, parts, table, batch_id)
+        land_batch(spark, parts.withColumn("arrived", F.lit(arrived).cast("bigint")), parts_table, batch_id)
+        upto = spark.table(parts_table).where(F.col(BATCH_COLUMN) <= batch_id)
+        now = upto.agg(F.max("arrived"), F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("arrived")))).first()
+        final_at = F.unix_micros("window_start") + MICROS_PER_HOUR + allowed_lateness_micros
+        due = (final_at <= F.lit(now[0])) & (F.lit(True) if now[1] is None else final_at > F.lit(now[1]))
+        land_batch(spark, _hour_totals(upto.where(due)), warehouse.name(HOURS), batch_id)
 
     return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
+HOUR_PARTS, HOURS = "hourly_event_count_parts", "hourly_event_counts"
+
+
+def _hour_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start").agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
+
+
+def close_hours(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Store the counts of all hours that a stream which has ended left open."""
+    done = current_table(spark, warehouse.name(HOURS)).where(F.col(BATCH_COLUMN) >= 0).select("window_start")
+    rest = current_table(spark, warehouse.name(HOUR_PARTS)).join(done, "window_start", "left_anti")
+    land_batch(spark, _hour_totals(rest), warehouse.name(HOURS), -1)
+
+
 def hourly_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    parts = spark.table(warehouse.name("hourly_event_count_parts"))
-    return parts.groupBy("window_start").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.sum("purchases").cast("bigint").alias("purchases"),
-        F.sum("dropped_late").cast("bigint").alias("dropped_late"),
-    )
+    """Final events and purchases of each hour, and the rows dropped so far."""
+    dropped = current_table(spark, warehouse.name(HOUR_PARTS)).groupBy("window_start").agg(F.sum("dropped_late").alias("dropped_late"))
+    final = current_table(spark, warehouse.name(HOURS)).drop(BATCH_COLUMN)
+    return dropped.join(final, "window_start", "left").select("window_start", "events", "purchases", "dropped_late")
 
 
 SESSION_STATE = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
@@ -319,7 +325,7 @@ def merge_sessions(
     return merged
 
 
-def _session_updates(gap: int):
+def _session_updates(gap: int, lateness: int):
     import pandas as pd
 
     def update(key, frames, state):
@@ -345,7 +351,7 @@ def _session_updates(gap: int):
                 }
             )
         watermark = state.getCurrentWatermarkMs() * 1000
-        open_sessions = [m for m in merged if m[1] + gap >= watermark]
+        open_sessions = [m for m in merged if m[1] + gap + lateness >= watermark]
         if open_sessions:
             state.update(
                 (
@@ -354,7 +360,7 @@ def _session_updates(gap: int):
                     [m[2] for m in open_sessions],
                 )
             )
-            last_end_ms = (max(m[1] for m in open_sessions) + gap) // 1000 + 1
+            last_end_ms = (max(m[1] for m in open_sessions) + gap + lateness) // 1000 + 1
             state.setTimeoutTimestamp(max(last_end_ms, watermark // 1000 + 1))
         else:
             state.remove()
@@ -367,20 +373,20 @@ def start_sessionize(
     warehouse: Warehouse,
     checkpoint_dir: str,
     allowed_lateness_micros: int = DAY_MICROS,
-    watermark_delay: str = "25 hours",
+    disorder: str = "1 hour",
     gap_micros: int = 30 * 60 * 1_000_000,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Inactivity sessions (30 quiet minutes) from arriving events.
 
     A custom stateful operator (``applyInPandasWithState``) keeps, per
-    visitor, the sessions that a new event could still change: those ending
-    within the watermark horizon. Each batch merges its events into them
+    visitor, the sessions that a new event could still change. The watermark
+    follows arrival times, so a client with a wrong clock doesn't make others'
+    rows late; rows may arrive out of order by up to ``disorder``. Each batch merges its events into them
     (a gap of exactly 30 minutes stays in one session) and emits the
     sessions it changed; an event-time timeout drops a visitor's state once
-    the watermark has passed its last session. Rows more than the allowed
-    lateness behind their event time are left out, and the watermark delay
-    keeps an hour of margin over that. Emitted sessions replace the stored
+    the watermark has passed its last session by the allowed lateness. Rows
+    that arrive later than that after their event are left out. Emitted sessions replace the stored
     sessions of the same visitor they overlap, since one event can join two
     sessions. A visitor's rows reach one Python group per micro-batch, so a
     batch's share of a busy visitor is the most one task holds.
@@ -393,10 +399,10 @@ def start_sessionize(
         & (F.unix_micros(F.col("received_at")) - F.col("event_timestamp") <= allowed_lateness_micros)
     )
     timed = rows.select(
-        VISITOR, "event_timestamp", micros_to_timestamp("event_timestamp").alias("_ts")
-    ).withWatermark("_ts", watermark_delay)
+        VISITOR, "event_timestamp", "received_at"
+    ).withWatermark("received_at", disorder)
     sessions = timed.groupBy(VISITOR).applyInPandasWithState(
-        _session_updates(gap_micros),
+        _session_updates(gap_micros, allowed_lateness_micros),
         SESSION_OUTPUT,
         SESSION_STATE,
         "update",
@@ -461,5 +467,5 @@ def merge_sessions_into(spark: SparkSession, changed: DataFrame, table: str) ->
 
 
 def stream_sessions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return spark.table(warehouse.name("visitor_sessions")).drop("session_day")
+    return current_table(spark, warehouse.name("visitor_sessions")).drop("session_day")
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
+import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplens.operators import metrics, products
 from shoplens.operators.shards import loaded_events
+from shoplens.plans import ingest
 from shoplens.sources.tables import scratch_warehouse, shared_dir
+from shoplens.streaming import carts
 from shoplens.streaming import jobs as stream_jobs
 from shoplens.streaming.common import file_stream
-from tests.builders import GOLDEN_EVENTS, events_frame
+from tests.builders import GOLDEN_EVENTS, event, events_frame
 from tests.conftest import assert_same_rows, rows_of
 
 UTC = dt.timezone.utc
@@ -64,18 +69,72 @@ def test_stream_daily_and_product_reports_equal_batch(spark, timed_events):
     )
 
 
-def test_stream_ingest_exactly_once_after_restart(spark, timed_events):
-    raw, quarantine, cp = (_folder(spark, n) for n in ("raw", "q", "cp"))
-    bad = timed_events.limit(1).withColumn("event_date", F.lit("20201131"))
-    rows = timed_events.unionByName(bad)
-    _run_in_two_parts(
-        spark, rows, lambda s: stream_jobs.start_ingest(s, raw, quarantine, cp, ONCE)
-    )
-    summary = {r["load_date"]: r for r in stream_jobs.ingest_summary(
-        spark, rows, raw, quarantine
-    ).collect()}
-    assert sum(r["rows_loaded"] for r in summary.values()) == 16
-    assert sum(r["rows_quarantined"] for r in summary.values()) == 1
+def test_stream_ingest_repeats_no_row_of_a_repeated_batch(spark, timed_events, monkeypatch):
+    wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
+    refused = timed_events.limit(1).withColumn("event_date", F.lit("20201131"))
+    rows = timed_events.unionByName(refused)
+    ingest.load_range(spark, timed_events.where("event_date = '20210103'"), wh, "20210103", "20210103")
+    append, calls = stream_jobs.append_rows, []
+
+    def stop_after_first(spark, rows, name):
+        append(spark, rows, name)
+        calls.append(name)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream_jobs, "append_rows", stop_after_first)
+    source = _folder(spark, "source")
+    rows.coalesce(1).write.mode("append").parquet(source)
+    start = lambda: stream_jobs.start_ingest(file_stream(spark, source, rows.schema), wh, cp, ONCE)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    assert spark.table(wh.raw).count() == 16 + 3
+    start().awaitTermination()
+    assert {r.load_date.day: (r.rows_loaded, r.rows_quarantined) for r in stream_jobs.ingest_summary(spark, wh).collect()} == {
+        31: (6, 1), 3: (3 + 3, 0), 4: (4, 0), 6: (3, 0)
+    }
+
+
+def test_hours_are_final_once_no_row_can_be_in_time(spark):
+    hour, day = 3_600_000_000, 24 * 3_600_000_000
+    arrivals = [  # (event, arrival) in hours, made up for the test
+        [(0.5, 0.6), (1.5, 1.6), (0.2, 24.1)], [(24.0, 24.9)], [(25.0, 25.0), (0.1, 25.5)], [(26.0, 50.9)],
+    ]
+    wh, cp, source = scratch_warehouse(spark), _folder(spark, "cp"), _folder(spark, "source")
+    emitted = []
+    for rows in arrivals:
+        events = events_frame(spark, [event("19700101", "purchase", "v", timestamp=int(a * hour)) for a, _ in rows])
+        late = F.create_map(*[F.lit(int(x * hour)) for pair in rows for x in pair])[F.col("event_timestamp")]
+        events = events.withColumn("received_at", F.timestamp_micros(late))
+        events.coalesce(1).write.mode("append").parquet(source)
+        stream_jobs.start_hourly_counts(file_stream(spark, source, events.schema), wh, cp, day, ONCE).awaitTermination()
+        emitted.append(sorted(int(r[0].timestamp()) // 3600 for r in spark.table(wh.name(stream_jobs.HOURS)).collect()))
+    assert emitted == [[], [], [0], [0, 1, 24, 25]]
+    stream_jobs.close_hours(spark, wh)
+    got = {int(r[0].timestamp()) // 3600: tuple(r[1:]) for r in stream_jobs.hourly_counts(spark, wh).collect()}
+    assert got == {0: (2, 2, 1), 1: (1, 1, 0), 24: (1, 1, 0), 25: (1, 1, 0), 26: (0, 0, 1)}
+
+
+def test_cart_reminders_do_not_depend_on_how_rows_arrive():
+    def brute(rows):
+        left, cart = [], []
+        for at, bought, value in sorted(rows) + [(10**9, True, 0.0)]:
+            if cart and at - cart[-1][0] > 60:
+                left.append((cart[0][0], cart[-1][0], len(cart), sum(v for _, v in cart)))
+                cart = []
+            cart = [] if bought else cart + [(at, value)]
+        return left
+
+    draw = random.Random(3)
+    for _ in range(300):
+        rows = [(draw.randrange(0, 600, 20), draw.random() < 0.2, float(draw.randrange(9))) for _ in range(draw.randrange(1, 25))]
+        rows.sort(key=lambda r: r[0])
+        cut = rows[len(rows) // 2][0]
+        cart, left = None, []
+        for part in ([r for r in rows if r[0] < cut], [r for r in rows if r[0] >= cut]):
+            cart, more = carts.follow_cart(cart, pd.DataFrame(part, columns=["at", "bought", "value"]), 60)
+            left += more
+        assert left + ([cart] if cart else []) == brute(rows)
 
 
 def test_stream_dedupe_passes_each_row_once(spark, timed_events):
