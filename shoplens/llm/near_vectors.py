@@ -18,7 +18,7 @@ from shoplens.operators.components import connected_components
 from shoplens.sources.tables import ensure_checkpoint_dir
 
 #: Levels that a cell grows at once, and its vectors that set the cuts.
-LEVELS, SAMPLE = 4, 1000
+LEVELS, SAMPLE = 4, 300
 #: Vectors that are compared at once with as many others, where a cell can't be split.
 BLOCK = 2000
 #: Half the overlap at a cut, in standard deviations of the projections.
@@ -26,6 +26,12 @@ SPILL = 0.15
 _CELL = ["label", "size", "cell"]
 
 
+def _unit(embeddings: pd.Series) -> np.ndarray:
+    """The embeddings as rows of length 1, in double precision."""
+    rows = np.stack(embeddings.to_numpy()).astype(float)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _directions(cell: int, size: int) -> np.ndarray:
     return np.random.default_rng(cell & (2**63 - 1)).normal(size=(2**LEVELS - 1, size))
 
@@ -40,7 +46,7 @@ def _cuts(sample: pd.DataFrame) -> pd.DataFrame:
     They are NULL if the parts would keep more than half of the cell's pairs.
     """
     first = sample.iloc[0]
-    projected = np.stack(sample["vector"].to_numpy()) @ _directions(int(first["cell"]), int(first["size"])).T
+    projected = _unit(sample["embedding"]) @ _directions(int(first["cell"]), int(first["size"])).T
     cuts, inside = np.zeros((2**LEVELS - 1, 2)), [np.ones(len(sample), bool)]
     for k in range(2**LEVELS - 1):
         at = projected[inside[k], k] if inside[k].any() else np.zeros(1)
@@ -51,11 +57,11 @@ def _cuts(sample: pd.DataFrame) -> pd.DataFrame:
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def _places(cell: pd.Series, vector: pd.Series, cuts: pd.Series) -> pd.Series:
+def _places(cell: pd.Series, embedding: pd.Series, cuts: pd.Series) -> pd.Series:
     """The leaves of its cell's subtree that each vector goes to."""
     out: list = [None] * len(cell)
     for name, rows in cell.groupby(cell).indices.items():
-        vectors, limits = np.stack(vector.to_numpy()[rows]), cuts.iloc[rows[0]].reshape(-1, 2)
+        vectors, limits = _unit(embedding.iloc[rows]), cuts.iloc[rows[0]].reshape(-1, 2)
         projected = vectors @ _directions(int(name), vectors.shape[1]).T
         inside = [np.ones(len(rows), bool)]
         for k in range(2**LEVELS - 1):
@@ -70,7 +76,7 @@ def _compare(threshold: float):
     """Links within a leaf, or between two blocks of one: (node, links not counted in an earlier leaf, smallest node reached here)."""
 
     def run(leaf: pd.DataFrame) -> pd.DataFrame:
-        unit = np.stack(leaf["vector"].to_numpy())
+        unit = _unit(leaf["embedding"])
         linked = np.zeros((len(leaf), len(leaf)), bool)
         for i in range(0, len(leaf), 1024):
             linked[i : i + 1024] = unit[i : i + 1024] @ unit.T >= threshold
@@ -102,7 +108,7 @@ def _compare(threshold: float):
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float, trees: int = 8, leaf: int = 400
+    vectors: DataFrame, threshold: float, trees: int = 6, leaf: int = 1000
 ) -> DataFrame:
     """Link vectors of equal label whose cosine reaches the threshold.
 
@@ -117,14 +123,15 @@ def near_duplicates(
     its own included) and kept (whether that is its own).
 
     Every cell over ``leaf`` vectors is split further, from cuts set by
-    ``SAMPLE`` of its vectors, unless that would hardly part it. Such a cell is
+    ``SAMPLE`` of its vectors, unless that would hardly part it. Only ids move
+    from level to level; each level reads the embeddings once. Such a cell is
     compared whole, in blocks that several tasks share.
     A pair that shares several leaves counts in the first only, so leaves
     return sums and no pairs.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
+        F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding", F.col("embedding").cast("array<double>").alias("vector")
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     usable = (
@@ -136,13 +143,17 @@ def near_duplicates(
     ).drop("length")
     distinct = (
         rows.where(F.col("vector").isNotNull())
-        .groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("size", F.size("vector"))
+        .groupBy("label", F.xxhash64("vector").alias("key"), "vector")
+        .agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("label", "key", "first.vec_id", "first.embedding", "copies", F.size("vector").alias("size"))
+        .withColumnRenamed("vec_id", "node")
         .checkpoint()
     )
-    cells = distinct.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
-        "*", F.xxhash64("label", "size", "tree").alias("cell")
-    ).drop("tree")
+    point = ["node", "key"]
+    embeddings = distinct.select(*point, "embedding")
+    cells = distinct.select(*point, "label", "size", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree")).select(
+        *point, "label", "size", F.xxhash64("label", "size", "tree").alias("cell")
+    )
     done, open_ = None, cells
     while True:
         sizes = open_.groupBy(*_CELL).agg(F.count(F.lit(1)).alias("members"))
@@ -154,13 +165,14 @@ def near_duplicates(
             break
         order = Window.partitionBy(*_CELL).orderBy(F.xxhash64("node"), "node")
         sample = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE).drop("place")
-        cuts = sample.select(*_CELL, "vector").groupBy(*_CELL).applyInPandas(
+        cuts = sample.select(*_CELL, *point).join(embeddings, point).groupBy(*_CELL).applyInPandas(
             _cuts, "label long, size int, cell long, cuts array<double>"
         ).checkpoint()
         done = done.unionByName(large.join(cuts.where("cuts is null").select(*_CELL), _CELL))
-        open_ = large.drop("members").join(cuts.where("cuts is not null"), _CELL).withColumn("part", F.explode(_places("cell", "vector", "cuts"))).withColumn(
-            "cell", F.xxhash64("cell", "part")
-        ).drop("part", "cuts")
+        parted = large.drop("members").join(cuts.where("cuts is not null"), _CELL).join(embeddings, point)
+        open_ = parted.withColumn("part", F.explode(_places("cell", "embedding", "cuts"))).select(
+            *point, "label", "size", F.xxhash64("cell", "part").alias("cell")
+        )
     done = done.checkpoint()
     memberships = done.groupBy("node").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     blocks = F.ceil(F.col("members") / BLOCK)
@@ -168,13 +180,15 @@ def near_duplicates(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "members")
     found = (
-        dealt.join(memberships, "node").groupBy(*_CELL, "low", "high")
+        dealt.join(memberships, "node").join(distinct.select(*point, "embedding", "copies"), point).drop("key")
+        .groupBy(*_CELL, "low", "high")
         .applyInPandas(_compare(threshold), "node long, links long, reached long").checkpoint()
     )
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "reached").distinct(), "node", "reached")
-    nodes = distinct.select("label", "vector", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
-    return rows.join(nodes, ["label", "vector"], "left").select(
+    nodes = distinct.select("label", "key", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
+    keyed = rows.select("vec_id", F.when(F.col("vector").isNotNull(), F.col("label")).alias("label"), F.xxhash64("vector").alias("key"))
+    return keyed.join(nodes, ["label", "key"], "left").select(
         "vec_id",
         F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "node", "vec_id").alias("component_id"),
