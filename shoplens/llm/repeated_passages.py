@@ -132,7 +132,7 @@ def repeated_strings(documents: DataFrame, length: int) -> tuple[DataFrame, Data
     runs = runs.join(repeated, "anchor").checkpoint()
 
     spans = runs.groupBy(*RUN).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first")).alias("one")).checkpoint()
-    settled = runs.join(spans.where("copies > 1").select(*RUN), RUN).select(
+    settled = runs.join(spans.where("copies > 1").select(*RUN), RUN, "left_semi").select(
         "key", "first", (F.col("first") + F.col("starts") - 1 + length).alias("end")
     ).distinct()  # copies of a text have one key, and their places once
     # a span that occurs once may still share strings with others of its anchor
