@@ -92,7 +92,8 @@ def sort_by_first_column(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw table's columns and types, from a query that returns no rows."""
     empty = enrich_events(good_rows(read_site_events(spark, source_dir)), DEFAULT_LOAD_TIME).limit(0)
-    rows = [(f.name, f.dataType.simpleString(), empty.count()) for f in empty.schema.fields]
+    count = empty.count()
+    rows = [(f.name, f.dataType.simpleString(), count) for f in empty.schema.fields]
     return spark.createDataFrame(rows, "column_name STRING, data_type STRING, row_count BIGINT")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from shoplens.functions.dates import check_day, days_between, parse_day, week_st
 from shoplens.functions.money import money_sum, safe_divide
 from shoplens.functions.text import fold_name, fold_name_text
 from shoplens.operators import metrics, products
-from shoplens.plans import jobs
+from shoplens.plans import building_blocks, jobs
+from shoplens.sources.tables import shared_dir
+from tests.builders import GOLDEN_EVENTS, events_frame
 
 
 def test_parse_day_accepts_only_real_eight_digit_days(spark):
@@ -93,3 +96,15 @@ def test_breakdown_plans_stay_in_the_jvm(spark, small_dir):
         jobs.sessionize_by_inactivity(spark, small_dir),
     ):
         assert "EvalPython" not in _formatted(df)
+
+
+def test_schema_and_text_forms_of_known_rows(spark):
+    folder = f"{shared_dir(spark)}/golden-{uuid.uuid4().hex[:8]}"
+    events_frame(spark, GOLDEN_EVENTS).write.parquet(f"{folder}/site_events.parquet")
+    schema = {r.column_name: (r.data_type, r.row_count) for r in building_blocks.schema_only(spark, folder).collect()}
+    assert len(schema) == 17 and "table_suffix" not in schema
+    assert schema["parsed_event_date"] == ("date", 0) and schema["event_timestamp"] == ("bigint", 0)
+    assert schema["geo"] == ("struct<continent:string,country:string,city:string>", 0)
+    rows = {r.Report_Date: tuple(r)[1:] for r in building_blocks.stringify_columns(spark, folder).collect()}
+    assert rows["2021-01-04"] == ("50.0", "0.0", "50.0", "2", "25.0", "1", "1", "0", "0", None)
+    assert set(rows) == {"2020-12-31", "2021-01-03", "2021-01-04", "2021-01-06"}
