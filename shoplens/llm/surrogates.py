@@ -92,15 +92,15 @@ def _letters(digest: Column, entity: Column, first: Column) -> Column:
     return F.array_join(F.transform(F.split(entity, ""), other), "")
 
 
-def _name(digest: Column, kind: Column, name: Column) -> Column:
+def _name(digest: Column, kind: Column, name: Column, attempt: Column) -> Column:
     """Another given name of the gender, or family name, in the same script."""
     def pick(names: list[str]) -> Column:
         return F.element_at(F.array(*[F.lit(x) for x in names]), _number(digest, 0, len(names)) + 1)
 
     def of(script: str) -> Column:
         known = NAMES[script]
-        # a syllable more makes enough names for any number of people
-        more = F.translate(F.substring(digest, 20, 4), "0123456789abcdef", "aeiouaeiounrlsmt" if script == "latin" else "аеиоуаеиоунрлсмт")
+        # more letters make more names, and every new attempt adds some
+        more = F.translate(F.substring(digest, F.lit(20), F.lit(4) + 2 * attempt), "0123456789abcdef", "aeiouaeiounrlsmt" if script == "latin" else "аеиоуаеиоунрлсмт")
         first = F.when(kind == "female", pick(known["female"])).when(kind == "male", pick(known["male"])).otherwise(pick(known["family"]))
         return F.concat(first, more)
 
@@ -127,7 +127,11 @@ def _written_as(entity: Column, drawn: Column) -> Column:
 
 
 def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    """A made-up entity of the same type and shape; another one for each attempt."""
+    """A made-up entity of the same type and shape; another one for each attempt.
+
+    Attempts after the first choose among more names, hosts and addresses, so
+    that any number of entities find one each.
+    """
     digest = _digest(key, entity, attempt)
     kept = (  # characters that tell the type and stay
         F.when(kind == "aws_key", 4)
@@ -137,11 +141,14 @@ def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column
         .when(kind == "national_phone", F.length(F.regexp_extract(entity, "^0?", 0)))
         .otherwise(0)
     )
-    address = F.concat_ws(".", F.lit("10"), *[_number(digest, k, 256).cast("string") for k in range(3)])
+    # a private network, then the addresses that are reserved for no one
+    network = F.when(attempt == 0, "10").otherwise((240 + _number(digest, 3, 16)).cast("string"))
+    address = F.concat_ws(".", network, *[_number(digest, k, 256).cast("string") for k in range(3)])
     host = F.regexp_extract(entity, "@.*", 0)
-    mail = F.concat(_letters(digest, F.regexp_extract(entity, "^[^@]*", 0), F.lit(0)), F.regexp_replace(host, "^@.*$", "@example.org"))
+    part = F.when(attempt == 0, "").otherwise(F.concat(F.lit("h"), F.substring(digest, 40, 10), F.lit(".")))
+    mail = F.concat(_letters(digest, F.regexp_extract(entity, "^[^@]*", 0), F.lit(0)), F.when(host != "", F.concat(F.lit("@"), part, F.lit("example.org"))).otherwise(""))
     return (
-        F.when(kind.isin("female", "male", "family"), _name(digest, kind, entity)).when(kind == "ip", address).when(kind == "email", mail)
+        F.when(kind.isin("female", "male", "family"), _name(digest, kind, entity, attempt)).when(kind == "ip", address).when(kind == "email", mail)
         .otherwise(_letters(digest, entity, kept))
     )
 
