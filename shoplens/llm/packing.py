@@ -12,7 +12,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 MAX_LENGTH = 2048
 END_OF_DOCUMENT = 1
 VOCABULARY = "byte_bpe_50k.json"
+#: White space of this length is left to the slower tokenizers library; tiktoken fails on somewhat more.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(r"\s{%d}" % LONG_SPACE)
 PIECES = "doc_id long, start long, length long, bucket int, doc_tokens long, tokens binary"
 
 
@@ -46,6 +49,7 @@ class Encoder:
     def __init__(self, path: str):
         import tiktoken
 
+        self._path = path
         symbols = byte_symbols()
         file = json.loads(Path(path).read_text("utf-8"))
         special = self._special = {x["content"]: x["id"] for x in file["added_tokens"]}
@@ -60,8 +64,16 @@ class Encoder:
             "byte_bpe", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
+    @cached_property
+    def _tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self._path)
+
     def __call__(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self._added is None or not self._added.search(text):
             return array("I", self._encode(text)).tobytes()
         ids = array("I")

@@ -177,6 +177,15 @@ def test_fingerprints_estimate_weighted_jaccard(spark, documents):
     assert len({tuple(r.fingerprint) for r in got if r.doc_id == 3}) == 1
 
 
+def test_tokens_of_very_long_white_space(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, packing.VOCABULARY)
+    for text in ("a" + " " * 3_000_000 + "b <|endoftext|>", "\n" * 1_000_000):
+        want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(packing.encoder(path)(text), "<u4").tolist() == want
+
+
 def test_languages_of_held_out_texts(spark):
     endings = {"aa": "ung", "bb": "ción", "cc": "eau"}
     texts = [(i, " ".join(x + endings[lang] for x in prose(i, 40).split()), lang) for i in range(60) for lang in endings]
@@ -245,6 +254,15 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert got[4].text is None and got[5].text == texts[4][1] and got[5].entities == 7
 
 
+def test_more_entities_than_first_surrogates(spark):
+    # made-up addresses that differ in their hosts only, or have one letter before the host
+    mails = [f"info@shop{k}.test" for k in range(3000)] + [f"{x}@{h}.test" for x in "abcde" for h in ("one", "two", "three")]
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate(mails)], "doc_id LONG, text STRING")
+    got = [r.text for r in surrogates.replace_entities(rows, "k").collect()]
+    assert len(set(got)) == len(mails) and not set(got) & set(mails)
+    assert all(re.fullmatch(r"\w+@(h\w+\.)?example\.org", x) for x in got)
+
+
 def test_phone_numbers_in_national_form(spark):
     """All numbers are made up."""
     phones = ["(555) 123-4567", "030 1234567", "(030) 1234567", "0171/2345678", "020 7946 0958", "01 23 45 67 89", "555-123-4567"]
