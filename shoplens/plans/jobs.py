@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schema as S
 from shoplens.operators import (
+    alerts,
     approx,
     catalog,
     journeys,
@@ -470,3 +471,8 @@ def campaign_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, source_dir: str, day: str = "20210123") -> DataFrame:
     """How likely each recently active visitor is to buy in the week after ``day``."""
     return propensity.purchase_propensity(loaded(spark, source_dir), check_day(day))
+
+
+def metric_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which revenue, orders or sessions broke from their usual level."""
+    return alerts.metric_alerts(loaded(spark, source_dir))
