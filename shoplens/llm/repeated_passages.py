@@ -9,7 +9,8 @@ leaves as soon as its rank is unique. The savings:
   own bytes, so equal strings have equal anchors at equal offsets.
 * Neighbouring starts with one anchor form a run. If the bytes that a run spans
   occur again, all its starts are settled at once.
-* Equal spans go on as one, so large groups of copies cost a row.
+* Equal texts, and then equal spans, go on as one, so large groups of copies
+  cost a row.
 
 Starts next to a difference are what is left; they are ranked in blocks that
 halve down to single starts.
@@ -17,6 +18,7 @@ halve down to single starts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.llm.text_batches import Substrings, chunks
-from shoplens.sources.tables import ensure_checkpoint_dir
+from shoplens.sources.tables import keep, shared_dir
 
 #: Starts that share a rank in each later round: blocks, then single starts.
 BLOCKS = (16, 1)
@@ -78,11 +80,12 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            keys, copies = batch["key"].to_numpy(), batch["copies"].to_numpy()
             for begin, end, data, offsets in chunks(batch["text"]):
                 found = anchor_runs(data, offsets, length)
-                found["key"] = keys[begin:end][found.pop("row")]
-                yield pa.RecordBatch.from_pydict({k: pa.array(found[k], pa.int64()) for k in ["key", "first", *RUN]})
+                row = found.pop("row")
+                found |= {"key": keys[begin:end][row], "copies": copies[begin:end][row]}
+                yield pa.RecordBatch.from_pydict({k: pa.array(found[k], pa.int64()) for k in ["key", "first", *RUN, "copies"]})
 
     return run
 
@@ -117,40 +120,67 @@ def _ranked(length: int, block: int):
     return run
 
 
+def _distinct_texts(documents: DataFrame, length: int) -> DataFrame:
+    """The texts of ``length`` bytes or more, each once: key, text, n_bytes, copies.
+
+    They are stored in buckets of ``key``, so that the later joins on it move
+    what is joined and not the texts.
+    """
+    spark = documents.sparkSession
+    text = documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = (
+        text.where(F.octet_length("text") >= length).groupBy("key")
+        .agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("n_bytes", F.octet_length("text").cast("long"))
+    )
+    name = f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts.write.bucketBy(buckets, "key").option("path", f"{shared_dir(spark)}/{name}").format("parquet").saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its name only; the rows stay in the shared folder
+    return stored
+
+
 def repeated_strings(documents: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Where strings of ``length`` bytes that also start elsewhere lie.
 
     ``documents`` has text. Returns (texts, places): the distinct texts that
-    may hold such strings as (key, text), and (key, first, end) byte ranges
-    that together cover all their repeated strings. ``key`` is ``text_key``.
+    are long enough to hold such strings as (key, text), and (key, first, end)
+    byte ranges that together cover all their repeated strings. ``key`` is
+    ``text_key``.
+
+    A text that occurs several times repeats as a whole, so it has one range,
+    and its copies only count as such where other texts are compared with it.
+    The keys to join with are stored first, which lets Spark split the rows of
+    a very frequent one over several tasks.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    long_enough = texts.where(F.octet_length("text") >= length)
-    runs = long_enough.mapInArrow(_runs(length), ", ".join(f"{x} long" for x in ["key", "first", *RUN]))
-    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    runs = runs.join(repeated, "anchor").checkpoint()
-
-    spans = runs.groupBy(*RUN).agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "first")).alias("one")).checkpoint()
-    settled = runs.join(spans.where("copies > 1").select(*RUN), RUN, "left_semi").select(
+    texts = _distinct_texts(documents, length)
+    kinds = ", ".join(f"{x} long" for x in ["key", "first", *RUN, "copies"])
+    runs = texts.select("key", "text", "copies").mapInArrow(_runs(length), kinds)
+    shared = F.count(F.lit(1)).alias("n"), F.min("copies").alias("least")
+    repeated = keep(runs.groupBy("anchor").agg(*shared).where("n > 1 and least = 1").select("anchor"))
+    runs = keep(runs.join(repeated, "anchor", "left_semi"))
+
+    spans = keep(runs.groupBy(*RUN).agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "first")).alias("one")))
+    again = spans.where("copies > 1").select(*RUN)
+    settled = runs.where("copies = 1").join(again, RUN, "left_semi").select(
         "key", "first", (F.col("first") + F.col("starts") - 1 + length).alias("end")
-    ).distinct()  # copies of a text have one key, and their places once
+    )
     # a span that occurs once may still share strings with others of its anchor
-    mixed = spans.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least")).where("n > 1 and least = 1")
-    open_ = spans.join(mixed.select("anchor"), "anchor").select("one.key", "one.first", "offset", "starts", "copies")
+    mixed = keep(spans.groupBy("anchor").agg(*shared).where("n > 1 and least = 1").select("anchor"))
+    open_ = spans.join(mixed, "anchor", "left_semi").select("one.key", "one.first", "offset", "starts", "copies")
 
-    needed = runs.select("key").distinct()
-    texts = long_enough.join(needed, "key").groupBy("key").agg(F.first("text").alias("text")).checkpoint()
     for block in BLOCKS:
         by_text = open_.groupBy("key").agg(F.collect_list(F.struct("first", "offset", "starts", "copies")).alias("runs"))
-        ranked = texts.join(by_text, "key").mapInArrow(
+        ranked = keep(texts.select("key", "text").join(by_text, "key").mapInArrow(
             _ranked(length, block), ", ".join(f"{x} long" for x in ("key", "first", "offset", "starts", "copies", "head", "tail"))
-        ).checkpoint()
-        again = ranked.groupBy("head", "tail").agg(F.sum("copies").alias("n"), F.min("copies").alias("least"))
-        again = again.where("n > 1 and least = 1").select("head", "tail")
-        open_ = ranked.join(again, ["head", "tail"]).drop("head", "tail")
+        ))
+        pairs = keep(ranked.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least"))
+                     .where("n > 1 and least = 1").select("head", "tail"))
+        open_ = ranked.join(pairs, ["head", "tail"], "left_semi").drop("head", "tail")
     single = open_.where("copies = 1").select("key", "first", (F.col("first") + length).alias("end"))
-    return texts, settled.unionByName(single)
+    whole = texts.where("copies > 1").select("key", F.lit(0).cast("long").alias("first"), F.col("n_bytes").alias("end"))
+    return texts.select("key", "text"), whole.unionByName(settled).unionByName(single)
 
 
 def merged(ranges: np.ndarray) -> np.ndarray:
