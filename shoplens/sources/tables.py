@@ -71,7 +71,7 @@ def keep(rows: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
     read in few tasks, since each would write a piece for every shuffle partition.
     """
     path = f"{shared_dir(rows.sparkSession)}/kept-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")  # snappy would hold buffers outside the heap
     kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return kept.coalesce(kept.count() // rows_per_task + 1)
 
