@@ -135,7 +135,7 @@ def _distinct_texts(documents: DataFrame, length: int) -> DataFrame:
     )
     name = f"texts_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts.write.bucketBy(buckets, "key").option("path", f"{shared_dir(spark)}/{name}").format("parquet").saveAsTable(name)
+    texts.write.bucketBy(buckets, "key").option("path", f"{shared_dir(spark)}/{name}").saveAsTable(name, format="parquet", compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # its name only; the rows stay in the shared folder
     return stored
