@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -157,9 +158,24 @@ def test_main_text():
         assert main_text.main_text("<body>" + frame % (story + side) + "</body>") == told
     teaser = "<div class='related'><article><p>Read this too</p></article></div>"
     assert main_text.main_text(f"<body><div>{story}</div>{teaser}</body>") == told
+    comments = "<div id='comments'>" + "".join(f"<{{0}} class='comment'><p>{prose(k, 80)}</p></{{0}}>" for k in range(8)) + "</div>"
+    for kind in ("div", "article"):  # reader comments longer than the story
+        said = comments.format(kind)
+        assert main_text.main_text(f"<body><div>{story}</div>{said}</body>") == told
+        assert main_text.main_text(f"<body><article>{story}{said}</article></body>") == told
+    parts = [prose(1, 60), prose(2, 60), "Yes.", "No.", "So it was.", "He left.", "Then?", prose(3, 60), "The end.", "Or not.", "Who knows."]
+    own = "".join(f"<div>{x}</div>" for x in parts)
+    assert main_text.main_text(f"<body><div>{own}</div></body>") == "\n\n".join(parts)
+    assert main_text.main_text(f"<article>{story}<p class='share price'>It fell.</p><p class='share'>Tell all</p></article>") == told + "\n\nIt fell."
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p><script>x</script>") == ""
 
 
+def test_deeply_nested_pages_take_time_in_proportion():
+    began = time.process_time()
+    assert main_text.main_text("<div class=menu>" * 50_000 + "</p>" * 50_000 + "<p>Text</p>") == "Text"
+    assert time.process_time() - began < 5
+
+
 def test_fingerprints_estimate_weighted_jaccard(spark, documents):
     texts = sorted((-1 if i is None else i, x or "") for i, x in odd_texts())
     got = fingerprints.compare_edits(documents).select(
