@@ -73,20 +73,23 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when strings of 400 bytes that occur elsewhere go."""
+    """What each document loses when strings of 400 bytes that occur elsewhere go, and the text that stays.
+
+    ``kept_text`` lacks what is left of characters that were cut in two;
+    ``kept_sha256`` is of the exact bytes.
+    """
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
     changed = repeated_passages.remove_repeats(documents, 400).select(
-        "key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha")
-    )
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    whole = documents.select(
-        "doc_id", repeated_passages.text_key().alias("key"), F.octet_length(text).cast("long").alias("n_bytes"),
-        F.sha2(text, 256).alias("whole_sha"),
+        "key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"), repeated_passages.as_text(F.col("kept")).alias("kept")
     )
+    text = F.coalesce("text", F.lit(""))
+    whole = documents.select("doc_id", repeated_passages.text_key().alias("key"), text.alias("text"))
     none = F.lit(0).cast("long")
     return whole.join(changed, "key", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("sha", "whole_sha").alias("kept_sha256"),
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("sha", F.sha2(F.col("text").cast("binary"), 256)).alias("kept_sha256"),
+        F.coalesce("kept", "text").alias("kept_text"),
     )
 
 
