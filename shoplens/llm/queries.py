@@ -78,18 +78,23 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``kept_text`` lacks what is left of characters that were cut in two;
     ``kept_sha256`` is of the exact bytes.
     """
+    length = 400
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    changed = repeated_passages.remove_repeats(documents, 400).select(
+    texts, places = repeated_passages.repeated_strings(documents, length)
+    changed = repeated_passages.without_places(texts, places).select(
         "key", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"), repeated_passages.as_text(F.col("kept")).alias("kept")
     )
     text = F.coalesce("text", F.lit(""))
-    whole = documents.select("doc_id", repeated_passages.text_key().alias("key"), text.alias("text"))
+    size = F.octet_length(text).cast("long")
+    # longer texts are stored by key already, so only short ones move with their documents
+    whole = documents.select(
+        "doc_id", repeated_passages.text_key().alias("key"), size.alias("n_bytes"),
+        F.sha2(text.cast("binary"), 256).alias("whole_sha"), F.when(size < length, text).alias("short"),
+    )
     none = F.lit(0).cast("long")
-    return whole.join(changed, "key", "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-        F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
-        F.coalesce("sha", F.sha2(F.col("text").cast("binary"), 256)).alias("kept_sha256"),
-        F.coalesce("kept", "text").alias("kept_text"),
+    return whole.join(texts, "key", "left").join(changed, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("sha", "whole_sha").alias("kept_sha256"), F.coalesce("kept", "short", "text").alias("kept_text"),
     )
 
 

@@ -231,6 +231,10 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < 2 * BLOCKS[0]:
         raise ValueError(f"strings must have {2 * BLOCKS[0]} bytes at least")
-    texts, places = repeated_strings(documents, length)
+    return without_places(*repeated_strings(documents, length))
+
+
+def without_places(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """What is left of the texts that have places, as ``remove_repeats`` returns it."""
     by_text = places.groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("places"))
     return texts.join(by_text, "key").mapInArrow(_cut, "key long, kept binary, n_removed long, n_spans long")
