@@ -2,7 +2,7 @@
 
 Each stage takes a Spark session, the documents that the stage before has kept
 and the folder of source tables. Its result is written before the next one
-reads it, so a stopped run can go on from the last complete stage.
+reads it, so a lost executor costs part of one stage. A new run starts over.
 """
 
 from __future__ import annotations
