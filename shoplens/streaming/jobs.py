@@ -109,21 +109,28 @@ def ingest_summary(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 
 def start_dedupe(
-    stream: DataFrame,
-    output_path: str,
-    checkpoint_dir: str,
-    delay: str = "1 hour",
-    trigger: dict | None = None,
+    stream: DataFrame, output_path: str, checkpoint_dir: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Pass each distinct good row once to a Parquet folder.
 
-    Copies of a row carry the same ``received_at``, and the stream arrives
-    in ``received_at`` order, so a watermark on it lets Spark forget a row
-    once no copy can still arrive: the de-duplication state stays bounded.
+    Copies of a row carry the same ``received_at``, so a batch is compared with
+    itself and with those stored rows that arrived no earlier than its first
+    one: few, where rows come in that order. A batch that is repeated after a
+    stop finds the rows it had stored, and adds only the others.
     """
-    good = good_stream_rows(stream).drop(S.SHARD_COLUMN)
-    deduped = good.withWatermark("received_at", delay).dropDuplicates(good.columns)
-    return _start(deduped.writeStream.format("parquet"), checkpoint_dir, trigger, output_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        good = good_stream_rows(batch).drop(S.SHARD_COLUMN)
+        first = good.agg(F.min(F.unix_micros("received_at"))).first()[0]
+        good.limit(0).write.mode("ignore").parquet(output_path)  # so that there is a folder to read
+        stored = batch.sparkSession.read.schema(good.schema).parquet(output_path)
+        at = F.col("received_at")
+        again = stored if first is None else stored.where(at.isNull() | (at >= F.timestamp_micros(F.lit(first))))
+        both = good.withColumn("_stored", F.lit(False)).unionByName(again.withColumn("_stored", F.lit(True)))
+        new = both.groupBy(*good.columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored"))
+        new.drop("_stored").write.mode("append").parquet(output_path)
+
+    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 # Reports kept current: land the batch, recompute what it touched ----------

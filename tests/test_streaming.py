@@ -158,3 +158,11 @@ def test_stream_sessions_equal_batch_sessions(spark, timed_events):
         ("u2", dt.datetime(2021, 1, 6, tzinfo=UTC), dt.datetime(2021, 1, 6, tzinfo=UTC), 2),
     ]
     assert_same_rows(got, expected)
+
+
+def test_stream_dedupe_drops_copies_of_stored_rows(spark, timed_events):
+    out, cp, source = _folder(spark, "dedupe"), _folder(spark, "cp"), _folder(spark, "source")
+    for _ in range(2):  # the same rows arrive twice, as after a stop before the end of a batch
+        timed_events.write.mode("append").parquet(source)
+        stream_jobs.start_dedupe(file_stream(spark, source, timed_events.schema), out, cp, ONCE).awaitTermination()
+    assert spark.read.parquet(out).count() == 14
