@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,9 +10,17 @@ from pyspark.sql.types import StructType
 from shoplens import schema as S
 from shoplens.functions.dates import is_day_text, parse_day
 from shoplens.operators.shards import is_good_row
-from shoplens.sources.tables import create_partitioned_table, overwrite_partitions, replace_table, table_exists
+from shoplens.sources.tables import (
+    create_partitioned_table,
+    drop_partitions,
+    overwrite_partitions,
+    partition_values,
+    replace_table,
+    table_exists,
+)
 
 BATCH_COLUMN = "_batch_id"
+CLOCK = "_arrived_upto"
 
 
 def file_stream(
@@ -72,6 +81,41 @@ def land_batch(
     overwrite_partitions(spark, tagged, table)
 
 
+def left_by_batch(spark: SparkSession, table: str, before: int | None = None) -> tuple[DataFrame | None, int | None]:
+    """What the latest batch (before a given one) left in ``table``, and its clock.
+
+    Nothing and no clock if there was no such batch.
+    """
+    batches = [int(b) for b in partition_values(spark, table)] if table_exists(spark, table) else []
+    earlier = [b for b in batches if before is None or b < before]
+    if not earlier:
+        return None, None
+    rows = current_table(spark, table).where(F.col(BATCH_COLUMN) == max(earlier))
+    clock = rows.agg(F.max(CLOCK)).first()[0]
+    return rows.where(F.col(CLOCK).isNull()).drop(CLOCK, BATCH_COLUMN), clock
+
+
+def leave_to_next_batch(spark: SparkSession, rows: DataFrame, table: str, batch_id: int, clock: int | None) -> DataFrame:
+    """Store what a batch hands on, and return it as stored.
+
+    The clock (microseconds) has a row of its own, so a batch that hands on
+    nothing else leaves a trace too. The batch before stays, in case this one
+    is repeated; older ones go.
+    """
+    marker = spark.createDataFrame([(-1 if clock is None else clock,)], f"{CLOCK} BIGINT")
+    land_batch(spark, rows.unionByName(marker, allowMissingColumns=True), table, batch_id)
+    old = sorted(b for b in map(int, partition_values(spark, table)) if b < batch_id)[:-1]
+    drop_partitions(spark, table, BATCH_COLUMN, old)
+    return left_by_batch(spark, table, batch_id + 1)[0]
+
+
+def clock_after(batch: DataFrame, before: int | None, disorder: str) -> int | None:
+    """The time up to which all rows have arrived, given that they are late by ``disorder`` at most."""
+    last = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    clocks = [] if last is None else [last - pd.Timedelta(disorder) // pd.Timedelta(microseconds=1)]
+    return max(clocks + ([] if before is None else [before]), default=None)
+
+
 def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> None:
     """Replace the rows of ``table`` whose keys appear in ``updates``, add new ones.
 

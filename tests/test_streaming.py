@@ -160,6 +160,46 @@ def test_stream_sessions_equal_batch_sessions(spark, timed_events):
     assert_same_rows(got, expected)
 
 
+def _arrive_in_parts(spark, rows, limits, start):
+    """Rows whose hour of arrival is below each limit in turn arrive together, with a restart between."""
+    source, low = _folder(spark, "source"), 0
+    for high in limits:
+        hour = F.unix_micros("received_at") / HOUR
+        rows.where((hour >= low) & (hour < high)).repartition(3).write.mode("append").parquet(source)
+        start(file_stream(spark, source, rows.schema)).awaitTermination()
+        low = high
+
+
+HOUR = 3_600_000_000
+
+
+def _random_events(spark, seed, visitors, hours):
+    """Events made up for the test, each with the time it arrives."""
+    draw = random.Random(seed)
+    stamps = [(f"v{draw.randrange(visitors)}", draw.randrange(hours * 6) * HOUR // 6) for _ in range(400)]
+    names = [draw.choice(["add_to_cart", "add_to_cart", "purchase", "page_view"]) for _ in stamps]
+    rows = [event("19700101", n, v, timestamp=t) for n, (v, t) in zip(names, stamps)]
+    return events_frame(spark, rows).withColumn("received_at", F.timestamp_micros("event_timestamp"))
+
+
+def test_cart_reminders_across_batches_follow_each_visitor(spark):
+    rows = _random_events(spark, 6, 6, 90)
+    wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
+    _arrive_in_parts(spark, rows, (20, 45, 80, 200), lambda s: carts.start_cart_reminders(s, wh, cp, trigger=ONCE))
+    carts.close_carts(spark, wh)
+    table = rows.where("event_name IN ('add_to_cart', 'purchase')").selectExpr(
+        "user_pseudo_id", "event_timestamp AS at", "event_name = 'purchase' AS bought", "0.0D AS value"
+    ).toPandas()
+    expected = []
+    for visitor, own in table.groupby("user_pseudo_id"):
+        cart, left = carts.follow_cart(None, own, HOUR)
+        expected += [(visitor, *c[:3]) for c in left + ([cart] if cart else [])]
+    got = carts.cart_reminders(spark, wh).select(
+        "user_pseudo_id", F.unix_micros("opened_at"), F.unix_micros("last_added_at"), "adds"
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
 def test_stream_dedupe_drops_copies_of_stored_rows(spark, timed_events):
     out, cp, source = _folder(spark, "dedupe"), _folder(spark, "cp"), _folder(spark, "source")
     for _ in range(2):  # the same rows arrive twice, as after a stop before the end of a batch
