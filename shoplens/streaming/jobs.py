@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,11 +33,14 @@ from shoplens.sources.tables import (
 )
 from shoplens.streaming.common import (
     BATCH_COLUMN,
+    clock_after,
     current_table,
     daily_shard_rows,
     enrich_batch,
     good_stream_rows,
     land_batch,
+    leave_to_next_batch,
+    left_by_batch,
     upsert_by_key,
 )
 
@@ -304,16 +307,15 @@ def hourly_counts(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return dropped.join(final, "window_start", "left").select("window_start", "events", "purchases", "dropped_late")
 
 
-SESSION_STATE = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-SESSION_OUTPUT = (
-    "user_pseudo_id STRING, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT"
-)
+SESSIONS, RECENT_SESSIONS = "visitor_sessions", "recent_visitor_sessions"
 
 
 def merge_sessions(
     sessions: list[tuple[int, int, int]], instants: list[tuple[int, int]], gap: int
 ) -> list[tuple[int, int, int, bool]]:
-    """Merge new event instants into a visitor's sessions.
+    """Merge new event instants into one visitor's sessions, outside Spark.
+
+    ``join_sessions`` applies the same rule to all visitors.
 
     ``sessions`` are (start, end, events) in microseconds; ``instants`` are
     (timestamp, events). Neighbours at most ``gap`` apart join. Returns
@@ -332,47 +334,17 @@ def merge_sessions(
     return merged
 
 
-def _session_updates(gap: int, lateness: int):
-    import pandas as pd
-
-    def update(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = pd.concat(list(frames), ignore_index=True)
-        counts = batch.groupby("event_timestamp").size()
-        instants = [(int(t), int(n)) for t, n in counts.items()]
-        sessions = []
-        if state.exists:
-            starts, ends, ns = state.get
-            sessions = list(zip(starts, ends, ns))
-        merged = merge_sessions(sessions, instants, gap)
-        changed = [m for m in merged if m[3]]
-        if changed:
-            yield pd.DataFrame(
-                {
-                    "user_pseudo_id": [key[0]] * len(changed),
-                    "session_start": pd.to_datetime([m[0] for m in changed], unit="us", utc=True),
-                    "session_end": pd.to_datetime([m[1] for m in changed], unit="us", utc=True),
-                    "events": [m[2] for m in changed],
-                }
-            )
-        watermark = state.getCurrentWatermarkMs() * 1000
-        open_sessions = [m for m in merged if m[1] + gap + lateness >= watermark]
-        if open_sessions:
-            state.update(
-                (
-                    [m[0] for m in open_sessions],
-                    [m[1] for m in open_sessions],
-                    [m[2] for m in open_sessions],
-                )
-            )
-            last_end_ms = (max(m[1] for m in open_sessions) + gap + lateness) // 1000 + 1
-            state.setTimeoutTimestamp(max(last_end_ms, watermark // 1000 + 1))
-        else:
-            state.remove()
-
-    return update
+def join_sessions(sessions: DataFrame, gap_micros: int) -> DataFrame:
+    """Make one session of a visitor's sessions that lie at most ``gap_micros`` apart."""
+    in_order = Window.partitionBy(VISITOR).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - F.unix_micros(before) > gap_micros
+    numbered = sessions.withColumn("_opens", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+        "_number", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(VISITOR, "_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    ).drop("_number")
 
 
 def start_sessionize(
@@ -386,93 +358,42 @@ def start_sessionize(
 ) -> StreamingQuery:
     """Inactivity sessions (30 quiet minutes) from arriving events.
 
-    A custom stateful operator (``applyInPandasWithState``) keeps, per
-    visitor, the sessions that a new event could still change. The watermark
-    follows arrival times, so a client with a wrong clock doesn't make others'
-    rows late; rows may arrive out of order by up to ``disorder``. Each batch merges its events into them
-    (a gap of exactly 30 minutes stays in one session) and emits the
-    sessions it changed; an event-time timeout drops a visitor's state once
-    the watermark has passed its last session by the allowed lateness. Rows
-    that arrive later than that after their event are left out. Emitted sessions replace the stored
-    sessions of the same visitor they overlap, since one event can join two
-    sessions. A visitor's rows reach one Python group per micro-batch, so a
-    batch's share of a busy visitor is the most one task holds.
+    Each batch joins its events with each other and with the sessions that the
+    batch before left open (a gap of exactly 30 minutes stays in one session).
+    A session is final, and stored once, when arrival times have passed its end
+    by the gap and the allowed lateness: no event that still counts can reach
+    it. The others are handed to the next batch. Events that arrive later than
+    the allowed lateness are left out. Arrival times are the clock, so a client
+    with a wrong one doesn't make others' rows late; rows may arrive out of
+    order by up to ``disorder``. Repeating a batch writes the same again.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    rows = good_stream_rows(stream).where(
-        F.col(VISITOR).isNotNull()
-        & F.col("event_timestamp").isNotNull()
-        & (F.unix_micros(F.col("received_at")) - F.col("event_timestamp") <= allowed_lateness_micros)
-    )
-    timed = rows.select(
-        VISITOR, "event_timestamp", "received_at"
-    ).withWatermark("received_at", disorder)
-    sessions = timed.groupBy(VISITOR).applyInPandasWithState(
-        _session_updates(gap_micros, allowed_lateness_micros),
-        SESSION_OUTPUT,
-        SESSION_STATE,
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    table = warehouse.name("visitor_sessions")
+    recent = warehouse.name(RECENT_SESSIONS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_sessions_into(batch.sparkSession, batch, table)
-        finally:
-            batch.unpersist()
-
-    writer = sessions.writeStream.outputMode("update").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger)
-
-
-def _utc_day(c: str):
-    """DATE of a timestamp's UTC day, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(c)) / F.lit(DAY_MICROS)).cast("int"))
-
-
-def merge_sessions_into(spark: SparkSession, changed: DataFrame, table: str) -> None:
-    """Replace stored sessions that changed sessions overlap, rewriting only their days.
+        spark = batch.sparkSession
+        left, before = left_by_batch(spark, recent, batch_id)
+        clock = clock_after(batch, before, disorder)
+        arrived = F.unix_micros(F.col("received_at"))
+        rows = good_stream_rows(batch).where(
+            F.col(VISITOR).isNotNull()
+            & F.col("event_timestamp").isNotNull()
+            & (arrived - F.col("event_timestamp") <= allowed_lateness_micros)
+            & (F.lit(True) if before is None else arrived > before)
+        )
+        at = F.timestamp_micros("event_timestamp")
+        sessions = rows.groupBy(VISITOR, at.alias("session_start"), at.alias("session_end")).agg(F.count(F.lit(1)).alias("events"))
+        if left is not None:
+            sessions = sessions.unionByName(left.where(~F.col("final")).drop("final"))
+        sessions = join_sessions(sessions, gap_micros)
+        final = F.unix_micros("session_end") + gap_micros + allowed_lateness_micros < F.lit(clock)
+        sessions = sessions.withColumn("final", F.coalesce(final, F.lit(False)))
+        stored = leave_to_next_batch(spark, sessions, recent, batch_id, clock)
+        land_batch(spark, stored.where("final").drop("final"), warehouse.name(SESSIONS), batch_id)
 
-    The sessions table is partitioned by the UTC day a session starts. A
-    changed session covers every stored session it overlaps, so those start
-    on the days the changed session spans; only those days are read,
-    recomputed and overwritten. The overwrite stages its files and swaps the
-    partitions in only after every task has read the old ones, and a
-    replayed batch recomputes the same days, so the merge is idempotent. A
-    day left with no session is dropped.
-    """
-    updates = changed.select(VISITOR, "session_start", "session_end", "events").withColumn(
-        "session_day", _utc_day("session_start")
-    )
-    spans = updates.select(
-        F.explode(F.sequence(_utc_day("session_start"), _utc_day("session_end"))).alias("d")
-    ).distinct()
-    days = [r["d"] for r in spans.collect()]
-    if not days:
-        return
-    create_partitioned_table(spark, table, updates, "session_day")
-    stored = spark.table(table).where(F.col("session_day").isin(days))
-    s, u = stored.alias("s"), updates.alias("u")
-    overlapping = s.join(
-        u,
-        (F.col(f"s.{VISITOR}") == F.col(f"u.{VISITOR}"))
-        & (F.col("s.session_start") <= F.col("u.session_end"))
-        & (F.col("s.session_end") >= F.col("u.session_start")),
-    ).select(F.col(f"s.{VISITOR}").alias(VISITOR), F.col("s.session_start").alias("session_start"))
-    kept = stored.join(overlapping, [VISITOR, "session_start"], "left_anti")
-    rows = kept.unionByName(updates).persist()
-    try:
-        present = {r["session_day"] for r in rows.select("session_day").distinct().collect()}
-        if present:
-            overwrite_partitions(spark, rows, table)
-    finally:
-        rows.unpersist()
-    drop_partitions(spark, table, "session_day", [d for d in days if d not in present])
+    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def stream_sessions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return current_table(spark, warehouse.name("visitor_sessions")).drop("session_day")
-
+    """All sessions so far, with those still open as they are now."""
+    final = current_table(spark, warehouse.name(SESSIONS)).drop(BATCH_COLUMN)
+    return final.unionByName(left_by_batch(spark, warehouse.name(RECENT_SESSIONS))[0].where(~F.col("final")).drop("final"))

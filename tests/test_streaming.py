@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoplens.operators import metrics, products
+from shoplens.operators.sessions import inactivity_sessions
 from shoplens.operators.shards import loaded_events
 from shoplens.plans import ingest
 from shoplens.sources.tables import scratch_warehouse, shared_dir
@@ -182,6 +183,18 @@ def _random_events(spark, seed, visitors, hours):
     return events_frame(spark, rows).withColumn("received_at", F.timestamp_micros("event_timestamp"))
 
 
+def test_sessions_are_handed_on_between_batches_and_stored_once(spark):
+    rows = _random_events(spark, 5, 6, 90)
+    # some arrive up to 20 hours after their event, so they join sessions of earlier batches
+    late = F.when(F.col("event_timestamp") % 7 == 0, F.lit(20 * HOUR)).otherwise(F.lit(0))
+    rows = rows.withColumn("received_at", F.timestamp_micros(F.col("event_timestamp") + late))
+    wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
+    _arrive_in_parts(spark, rows, (20, 45, 80, 200), lambda s: stream_jobs.start_sessionize(s, wh, cp, trigger=ONCE))
+    expected = inactivity_sessions(rows).drop("session_number")
+    assert rows_of(stream_jobs.stream_sessions(spark, wh)) == rows_of(expected)
+    assert spark.table(wh.name(stream_jobs.SESSIONS)).count() > 0
+
+
 def test_cart_reminders_across_batches_follow_each_visitor(spark):
     rows = _random_events(spark, 6, 6, 90)
     wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
