@@ -138,6 +138,9 @@ def start_dedupe(
 
 # Reports kept current: land the batch, recompute what it touched ----------
 
+#: Columns that the daily and weekly measures are computed from.
+REPORT_COLUMNS = ("event_name", "user_pseudo_id", "ecommerce")
+
 
 def start_period_report(
     stream: DataFrame,
@@ -149,8 +152,8 @@ def start_period_report(
     """Keep the daily (``period="day"``) or weekly report current as rows arrive.
 
     Exact distinct counts cannot be kept incrementally, so each micro-batch
-    lands its good rows in a table partitioned by day and batch (idempotent
-    on replay) and recomputes the report only for the days or weeks it
+    lands what the report needs of its good rows in a table partitioned by day
+    and batch (idempotent on replay) and recomputes the report only for the days or weeks it
     touched, reading just those days' partitions. A late row updates its
     own period.
     """
@@ -164,12 +167,9 @@ def start_period_report(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        good = enrich_batch(good_stream_rows(batch)).persist()
-        try:
-            land_batch(spark, good, landing, batch_id, S.PARTITION_COLUMN)
-            days = [r[0] for r in good.select(S.PARTITION_COLUMN).distinct().collect()]
-        finally:
-            good.unpersist()
+        good = enrich_batch(good_stream_rows(batch)).select(S.PARTITION_COLUMN, *REPORT_COLUMNS)
+        days = [r[0] for r in good.select(S.PARTITION_COLUMN).distinct().collect()]
+        land_batch(spark, good, landing, batch_id, S.PARTITION_COLUMN)
         if not days:
             return
         events = spark.table(landing)
