@@ -1,8 +1,8 @@
 """Data-quality profiles and audits of source shards and loaded events.
 
-Exact duplicates are found by grouping on every column. The grouping is a
-hash aggregate with map-side combine, so a row copied many times (or one
-hot visitor's rows) shrinks to one row per task before the shuffle.
+Exact duplicates are found by grouping on every column. Over all events only
+rows that share their hash with another one are grouped, so that the others
+needn't be shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from shoplens.functions.dates import parse_day, week_start
 from shoplens.functions.money import money_sum, weighted_money_sum
 from shoplens.operators.products import event_items
 from shoplens.operators.shards import daily_shards, is_good_row, shard_day
+from shoplens.sources.tables import keep
 
 
 def _copies(rows: DataFrame, count_name: str = "_copies") -> DataFrame:
@@ -26,6 +27,27 @@ def _copies(rows: DataFrame, count_name: str = "_copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(count_name))
 
 
+#: Hashes that are sent to every task at most.
+MOST_HASHES = 2_000_000
+
+
+def _copies_of_many(rows: DataFrame) -> DataFrame:
+    """As ``_copies``, for wide rows of which most occur once.
+
+    Equal rows have equal hashes. Rows whose hash occurs once are passed on
+    where they are read; only the others are brought together and compared in
+    full. If too many hashes are shared, all rows are compared.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    shared = keep(counts.where("n > 1").select("_hash"))
+    if shared.count() > MOST_HASHES:
+        return _copies(rows)
+    alone = hashed.join(F.broadcast(shared), "_hash", "left_anti").drop("_hash")
+    together = hashed.join(F.broadcast(shared), "_hash", "left_semi").drop("_hash")
+    return alone.withColumn("_copies", F.lit(1).cast("bigint")).unionByName(_copies(together))
+
+
 def shard_validation(events: DataFrame) -> DataFrame:
     """One profile row per shard (intraday ones included).
 
@@ -34,7 +56,7 @@ def shard_validation(events: DataFrame) -> DataFrame:
     its output.
     """
     day = shard_day()
-    per_row = _copies(events)
+    per_row = _copies_of_many(events)
     event_date = F.col("event_date")
     parsed = parse_day(event_date)
     copies = F.col("_copies")
