@@ -95,7 +95,7 @@ def duplicate_event_report(loaded: DataFrame) -> DataFrame:
     Inflated revenue is what the repeats add: each distinct row's revenue
     times its extra copies.
     """
-    per_row = _copies(loaded)
+    per_row = _copies_of_many(loaded)
     copies = F.col("_copies")
     is_purchase = F.col("event_name") == F.lit(S.PURCHASE)
     extra = copies - F.lit(1)
