@@ -86,7 +86,7 @@ def shard_validation(events: DataFrame) -> DataFrame:
 
 def dedupe_events(loaded: DataFrame) -> DataFrame:
     """Each distinct row once, comparing every column (nested ones included)."""
-    return loaded.dropDuplicates()
+    return _copies_of_many(loaded).drop("_copies")
 
 
 def duplicate_event_report(loaded: DataFrame) -> DataFrame:

@@ -21,3 +21,10 @@ def test_rows_with_one_hash_are_compared_in_full(spark, monkeypatch, most):
     counted = quality._copies_of_many(rows)
     assert rows_of(counted) == rows_of(quality._copies(rows))
     assert sorted(r["_copies"] for r in counted.collect()) == [1, 1, 1, 1, 1, 2]
+
+
+def test_only_rows_that_may_have_copies_are_brought_together(spark):
+    rows = spark.range(1000).selectExpr("id", "repeat('x', 100) AS wide").repartition(4)
+    assert {r["_copies"] for r in quality._copies_of_many(rows).collect()} == {1}
+    plan = quality.dedupe_events(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "strategy=broadcast" in plan
