@@ -60,6 +60,23 @@ def test_partitions_outlive_the_catalog(spark, warehouse):
     assert ids(spark, reopened(spark, later)) == [2, 3, 5, 8]
 
 
+def test_rows_in_order_are_written_without_a_sort(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "OPEN_FILES", 2)
+    name = warehouse.name("report")
+    day = F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") / 3).cast("int"))
+    rows = spark.range(15).withColumn("day", day).coalesce(1)
+    tables.create_partitioned_table(spark, name, rows, "day")
+    rows.createOrReplaceTempView("rows_in_order")
+    insert = f"EXPLAIN INSERT OVERWRITE {name} SELECT * FROM rows_in_order"
+    assert "Sort" in spark.sql(insert).first()[0]
+    with tables.unsorted_writes(spark, True):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    for _ in range(2):  # a task that meets more days than it keeps open still writes each of them whole
+        tables.overwrite_partitions(spark, rows, name, in_order=True)
+        assert [tuple(r) for r in spark.table(name).orderBy("id").collect()] == [tuple(r) for r in rows.collect()]
+    assert "Sort" in spark.sql(insert).first()[0]
+
+
 def test_partitioned_write_has_no_fixed_task_for_a_day(spark):
     plan = tables.by_partition(spark.range(10).withColumn("day", F.lit(1)), ["day"])
     assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
