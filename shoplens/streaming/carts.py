@@ -20,11 +20,11 @@ from shoplens.streaming.common import (
     BATCH_COLUMN,
     clock_after,
     current_table,
-    daily_shard_rows,
     good_stream_rows,
     land_batch,
     leave_to_next_batch,
     left_by_batch,
+    shard_columns,
 )
 
 VISITOR = "user_pseudo_id"
@@ -114,7 +114,8 @@ def start_cart_reminders(
         stored = leave_to_next_batch(spark, carts, recent, batch_id, clock)
         land_batch(spark, stored.where("left").drop("left"), warehouse.name(REMINDERS), batch_id)
 
-    writer = daily_shard_rows(stream).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    needed = shard_columns(stream, VISITOR, "event_name", "received_at", "items")
+    writer = needed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -38,6 +38,15 @@ def daily_shard_rows(stream: DataFrame) -> DataFrame:
     return stream.where(is_day_text(S.SHARD_COLUMN))
 
 
+def shard_columns(stream: DataFrame, *columns: str) -> DataFrame:
+    """Rows of daily shards with the given columns and those that tell good rows.
+
+    A batch is read anew, with all columns of the stream, by every step that
+    uses it. So a job takes only what it needs before it starts its query.
+    """
+    return daily_shard_rows(stream).select(S.SHARD_COLUMN, "event_date", *columns)
+
+
 def good_stream_rows(stream: DataFrame) -> DataFrame:
     """Good rows of daily shards: event_date equals the shard's day."""
     return daily_shard_rows(stream).where(is_good_row(F.col(S.SHARD_COLUMN)))

@@ -41,6 +41,7 @@ from shoplens.streaming.common import (
     land_batch,
     leave_to_next_batch,
     left_by_batch,
+    shard_columns,
     upsert_by_key,
 )
 
@@ -182,7 +183,7 @@ def start_period_report(
         create_partitioned_table(spark, report, rows, key)
         overwrite_partitions(spark, rows, report)
 
-    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
+    return _start(shard_columns(stream, *REPORT_COLUMNS).writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def stream_report(spark: SparkSession, warehouse: Warehouse, period: str = "day") -> DataFrame:
@@ -283,7 +284,8 @@ def start_hourly_counts(
         due = (final_at <= F.lit(now[0])) & (F.lit(True) if now[1] is None else final_at > F.lit(now[1]))
         land_batch(spark, _hour_totals(upto.where(due)), warehouse.name(HOURS), batch_id)
 
-    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
+    needed = shard_columns(stream, "event_name", "event_timestamp", "received_at")
+    return _start(needed.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 HOUR_PARTS, HOURS = "hourly_event_count_parts", "hourly_event_counts"
@@ -390,7 +392,8 @@ def start_sessionize(
         stored = leave_to_next_batch(spark, sessions, recent, batch_id, clock)
         land_batch(spark, stored.where("final").drop("final"), warehouse.name(SESSIONS), batch_id)
 
-    return _start(daily_shard_rows(stream).writeStream.foreachBatch(process), checkpoint_dir, trigger)
+    needed = shard_columns(stream, VISITOR, "event_timestamp", "received_at")
+    return _start(needed.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def stream_sessions(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

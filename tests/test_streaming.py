@@ -70,6 +70,26 @@ def test_stream_daily_and_product_reports_equal_batch(spark, timed_events):
     )
 
 
+def test_streams_read_only_the_columns_they_need(spark, timed_events, capsys):
+    wh, queries = scratch_warehouse(spark), []
+
+    def start(stream):
+        queries.append([
+            stream_jobs.start_hourly_counts(stream, wh, _folder(spark, "cp"), trigger=ONCE),
+            stream_jobs.start_period_report(stream, wh, _folder(spark, "cp"), "week", ONCE),
+            stream_jobs.start_sessionize(stream, wh, _folder(spark, "cp"), trigger=ONCE),
+            carts.start_cart_reminders(stream, wh, _folder(spark, "cp"), trigger=ONCE),
+        ])
+        return queries[-1]
+
+    _run_in_two_parts(spark, timed_events, start)
+    for query in queries[-1]:
+        query.explain(extended=True)
+        plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+        assert "received_at" in plan or "ecommerce" in plan
+        assert "event_params" not in plan and "device" not in plan
+
+
 def test_stream_ingest_repeats_no_row_of_a_repeated_batch(spark, timed_events, monkeypatch):
     wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
     refused = timed_events.limit(1).withColumn("event_date", F.lit("20201131"))
