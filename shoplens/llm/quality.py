@@ -20,6 +20,8 @@ from shoplens.llm.text_batches import Substrings, chunks, words
 
 #: Labelled documents to learn from, at most.
 EXAMPLES = 20_000
+#: Bytes and rows taken at once; the numbers of a chunk take some forty times its bytes.
+CHUNK_BYTES, ROWS = 250_000, 500
 
 
 def _kinds() -> np.ndarray:
@@ -98,7 +100,7 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in chunks(batch["text"]):
+            for first, end, data, offsets in chunks(batch["text"], CHUNK_BYTES):
                 rows = statistics(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(rows), pa.list_(pa.float64())), batch["quality"].slice(first, end - first), batch["doc_id"].slice(first, end - first)],
@@ -112,6 +114,16 @@ def learn(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     return fit(rows, found["quality"].to_numpy(float))
 
 
+def scores(texts: pd.Series, model: BoostedTrees) -> np.ndarray:
+    """The texts' scores, worked out for a few at a time."""
+    out = np.zeros(len(texts))
+    for at in range(0, len(texts), ROWS):
+        some = pa.array(texts.iloc[at : at + ROWS], pa.string())
+        for first, end, data, offsets in chunks(some, CHUNK_BYTES):
+            out[at + first : at + end] = model.score(statistics(data, offsets))
+    return out
+
+
 def score(documents: DataFrame, model: BoostedTrees, text: str = "text") -> DataFrame:
     """The documents with a column ``quality_score`` from 0 to 1, higher for better.
 
@@ -120,9 +132,6 @@ def score(documents: DataFrame, model: BoostedTrees, text: str = "text") -> Data
     """
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        out = np.zeros(len(texts))
-        for first, end, data, offsets in chunks(pa.array(texts, pa.string())):
-            out[first:end] = model.score(statistics(data, offsets))
-        return pd.Series(out)
+        return pd.Series(scores(texts, model))
 
     return documents.withColumn("quality_score", scored(F.col(text)))

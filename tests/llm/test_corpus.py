@@ -7,15 +7,20 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
     fingerprints, languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages, surrogates,
 )
+from shoplens.llm.boosted_trees import fit
+from shoplens.llm.text_batches import chunks
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "pra") for b in ("ta", "ser", "vo", "lin", "x")]
 
@@ -135,6 +140,20 @@ def test_near_documents_in_a_large_family(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: pairs.get(i, i) for i, _ in texts}
 
 
+def test_scoring_takes_little_memory_for_many_texts():
+    texts = pd.Series([f"Line {i} has some words. " * 120 for i in range(1_200)] + [None, ""])
+    data, offsets = next(chunks(pa.array(texts, pa.string()), 10_000_000))[2:]
+    rows = quality.statistics(data, offsets)
+    model = fit(rows, np.arange(len(rows)) % 2.0)
+    quality.scores(texts[:1], model)  # the tables of factors are made once
+    tracemalloc.start()
+    got = quality.scores(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(got, model.score(rows))
+    assert peak < 40_000_000
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [(i, prose(i, 80) if i % 2 else "!! ".join(prose(i, 80).upper().split()), i % 2) for i in range(400)]
     rows = spark.createDataFrame([*texts, (400, None, None)], "doc_id LONG, text STRING, quality INT")
