@@ -28,8 +28,6 @@ reporting.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -63,8 +61,9 @@ from shoplens.sources.tables import (
 
 Step = Callable[[str], None]
 
-#: Rows that a file of the raw table should have at least, on average.
-ROWS_PER_FILE = 50_000
+#: Rows that a file of the raw table should have at least, on average. Larger
+#: files are not worth a shuffle, which moves several times the source's size.
+ROWS_PER_FILE = 10_000
 
 STATUS_SCHEMA = (
     "load_date DATE, rows_read BIGINT, rows_loaded BIGINT, rows_quarantined BIGINT, status STRING"
@@ -118,21 +117,12 @@ def quarantine_table_rows(shard_rows: DataFrame, ingested_at: dt.datetime) -> Da
 def refused_row_filter(shards: list[str]) -> Column:
     """Rows of the given shards whose event_date is not the shard's own day.
 
-    Written per shard as ``table_suffix = s AND (event_date IS NULL OR
-    event_date <> day)`` so both parts reach the Parquet reader: a row group
-    whose ``event_date`` statistics show only the shard's day is skipped
-    without being decoded, and most row groups hold only good rows. The
-    exact reason is decided afterwards on the rows that remain.
+    One comparison with the day in the shard's name serves all shards, so the
+    cost of a row doesn't grow with their number. The exact reason is decided
+    afterwards on the rows that remain.
     """
     date = F.col("event_date")
-    conditions = [
-        (F.col(S.SHARD_COLUMN) == F.lit(x))
-        & (date.isNull() | (date != F.lit(x.removeprefix(S.INTRADAY_PREFIX))))
-        for x in shards
-    ]
-    while len(conditions) > 1:  # in pairs, so that years of shards nest a few levels deep only
-        conditions = [reduce(or_, conditions[i : i + 2]) for i in range(0, len(conditions), 2)]
-    return conditions[0] if conditions else F.lit(False)
+    return F.col(S.SHARD_COLUMN).isin(shards) & (date.isNull() | (date != shard_day()))
 
 
 def bootstrap_raw_table(spark: SparkSession, events: DataFrame, warehouse: Warehouse) -> bool:
@@ -171,12 +161,20 @@ def _check_source_schema(spark: SparkSession, events: DataFrame, warehouse: Ware
 
 
 def count_shards(shard_rows: DataFrame) -> dict[str, ShardCount]:
-    """Rows read and good rows per shard name (one small row per shard)."""
-    good = is_good_row(shard_day(F.col(S.SHARD_COLUMN)))
+    """Rows read and good rows per shard name (one small row per shard).
+
+    Rows are counted per date first, so that each date is parsed once a task
+    and not once a row.
+    """
+    per_date = (
+        shard_rows.select(S.SHARD_COLUMN, "event_date", F.spark_partition_id().alias("task"))
+        .groupBy(S.SHARD_COLUMN, "event_date", "task")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    good = F.when(is_good_row(shard_day()), F.col("n")).otherwise(0)
     counts = (
-        shard_rows.select(S.SHARD_COLUMN, good.alias("good"), F.spark_partition_id().alias("task"))
-        .groupBy(S.SHARD_COLUMN, "task")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"))
+        per_date.groupBy(S.SHARD_COLUMN, "task")
+        .agg(F.sum("n").alias("n"), F.sum(good).alias("good"))
         .groupBy(S.SHARD_COLUMN)
         .agg(F.sum("n").alias("n"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("tasks"))
     )

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans.export import export_report
-from shoplens.plans.ingest import refused_row_filter
+from shoplens.plans.ingest import ShardCount, in_day_order, refused_row_filter
 from shoplens.sources import tables
 
 
@@ -98,6 +98,13 @@ def test_refused_rows_of_years_of_shards(spark):
         [(shards[0], shards[0]), (shards[-1], None), (shards[-1], "x"), ("other", "x")], "table_suffix STRING, event_date STRING"
     )
     assert events.where(refused_row_filter(shards)).count() == 2
+    plan = events.where(refused_row_filter(shards))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("event_date") < 10  # one comparison, not one a shard
+
+
+@pytest.mark.parametrize(("rows", "tasks", "ordered"), [(26_000, 1, True), (26_000, 2, True), (2_600, 1, False), (26_000, 10, False)])
+def test_days_that_few_tasks_hold_are_written_without_a_shuffle(rows, tasks, ordered):
+    assert in_day_order([ShardCount(rows, rows, tasks)] * 92) is ordered
 
 
 @pytest.mark.parametrize("rows", [0, 5])
