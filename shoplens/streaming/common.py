@@ -123,18 +123,3 @@ def clock_after(batch: DataFrame, before: int | None, disorder: str) -> int | No
     last = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
     clocks = [] if last is None else [last - pd.Timedelta(disorder) // pd.Timedelta(microseconds=1)]
     return max(clocks + ([] if before is None else [before]), default=None)
-
-
-def upsert_by_key(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates``, add new ones.
-
-    Applying the same updates twice leaves the same table. The table is
-    rewritten beside the old version (Parquet tables have no MERGE).
-    """
-    if not table_exists(spark, table):
-        replace_table(spark, updates, table)
-        return
-    stored = spark.table(table)
-    kept = stored.join(updates.select(*keys), on=keys, how="left_anti")
-    replace_table(spark, kept.unionByName(updates), table)
-

@@ -42,7 +42,6 @@ from shoplens.streaming.common import (
     leave_to_next_batch,
     left_by_batch,
     shard_columns,
-    upsert_by_key,
 )
 
 VISITOR = "user_pseudo_id"
@@ -196,7 +195,9 @@ def stream_report(spark: SparkSession, warehouse: Warehouse, period: str = "day"
     return report.select(key, *[c for c in report.columns if c != key])
 
 
-# Reports kept by streaming aggregation -------------------------------------
+# Reports kept by running totals ----------------------------------------------
+
+PRODUCT_TOTALS = "product_totals"
 
 
 def start_product_report(
@@ -204,32 +205,31 @@ def start_product_report(
 ) -> StreamingQuery:
     """Keep per-product revenue and quantity current.
 
-    Sums are additive, so Spark's streaming aggregation keeps them in its
-    state store (one row per product name); each batch's changed totals
-    replace those products' rows in the report table.
+    Sums are additive, so each batch adds its own to the totals that the batch
+    before left (one row per product name), hands them on and replaces the
+    report with them. Repeating a batch starts from the same totals and writes
+    the same again.
     """
-    items = named(
-        event_items(good_stream_rows(stream), S.PURCHASE, ("item_name", "item_revenue", "quantity"))
-    )
-    totals = items.groupBy(F.col("item_name").alias("Product_Name")).agg(
-        F.sum(as_money("item_revenue")).alias("_revenue"),
-        F.sum("quantity").alias("_quantity"),
-    )
-    table = warehouse.name(warehouse.product_report)
+    kept, report = warehouse.name(PRODUCT_TOTALS), warehouse.name(warehouse.product_report)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(
-            "Product_Name",
-            F.coalesce("_revenue", F.lit(0)).cast("double").alias("Total_Revenue"),
-            F.coalesce("_quantity", F.lit(0)).cast("bigint").alias("Total_Quantity_Sold"),
-        ).persist()
-        try:
-            upsert_by_key(batch.sparkSession, updates, table, ["Product_Name"])
-        finally:
-            updates.unpersist()
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(process)
-    return _start(writer, checkpoint_dir, trigger)
+        spark = batch.sparkSession
+        items = named(event_items(good_stream_rows(batch), S.PURCHASE, ("item_name", "item_revenue", "quantity")))
+        sold = items.select("item_name", as_money("item_revenue").alias("revenue"), "quantity")
+        left, _ = left_by_batch(spark, kept, batch_id)
+        totals = (sold if left is None else sold.unionByName(left)).groupBy("item_name").agg(
+            F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")
+        )
+        stored = leave_to_next_batch(spark, totals, kept, batch_id, None)
+        rows = stored.select(
+            F.col("item_name").alias("Product_Name"),
+            F.coalesce("revenue", F.lit(0)).cast("double").alias("Total_Revenue"),
+            F.coalesce("quantity", F.lit(0)).cast("bigint").alias("Total_Quantity_Sold"),
+        )
+        replace_table(spark, rows, report)
+
+    needed = shard_columns(stream, "event_name", "items")
+    return _start(needed.writeStream.foreachBatch(process), checkpoint_dir, trigger)
 
 
 def start_profile_upsert(

@@ -90,6 +90,27 @@ def test_streams_read_only_the_columns_they_need(spark, timed_events, capsys):
         assert "event_params" not in plan and "device" not in plan
 
 
+def test_stream_product_report_counts_a_repeated_batch_once(spark, timed_events, monkeypatch):
+    wh, cp, source = scratch_warehouse(spark), _folder(spark, "cp"), _folder(spark, "source")
+    replace, calls = stream_jobs.replace_table, []
+
+    def stop_first(spark, rows, name):
+        calls.append(name)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        replace(spark, rows, name)
+
+    monkeypatch.setattr(stream_jobs, "replace_table", stop_first)
+    timed_events.coalesce(1).write.mode("append").parquet(source)
+    start = lambda: stream_jobs.start_product_report(file_stream(spark, source, timed_events.schema), wh, cp, ONCE)
+    with pytest.raises(StreamingQueryException):
+        start().awaitTermination()
+    query = start()
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]  # the totals are in a table
+    assert rows_of(spark.table(wh.name(wh.product_report))) == rows_of(products.product_report(loaded_events(timed_events)))
+
+
 def test_stream_ingest_repeats_no_row_of_a_repeated_batch(spark, timed_events, monkeypatch):
     wh, cp = scratch_warehouse(spark), _folder(spark, "cp")
     refused = timed_events.limit(1).withColumn("event_date", F.lit("20201131"))
