@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.llm.text_batches import chunks, mix, seeded, shingle_sets
+from shoplens.llm.text_batches import chunks, mix, rows_at_once, seeded, shingle_sets
 from shoplens.operators.components import connected_components
 from shoplens.sources.tables import ensure_checkpoint_dir, keep
 
@@ -30,6 +30,8 @@ BANDS, ROWS = 40, 6
 _BINS = BANDS * ROWS
 #: Shingles that are compared at once, where each text counts as ``TEXT`` more.
 CELL, TEXT = 500_000, 1000
+#: Texts that a Python function gets at once; more would only take memory.
+BATCH_ROWS = 1_000
 
 
 @lru_cache(maxsize=1)
@@ -186,12 +188,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     is then left in different groups of a bucket is compared pair by pair, so
     every two texts that share a bucket are linked if they are similar enough.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     rows = texts.mapInArrow(
         _sketch(size), "doc_id long, n_shingles long, key long, key2 long, bands array<long>"
     )
-    rows = keep(rows, 10_000)
+    with rows_at_once(spark, BATCH_ROWS):
+        rows = keep(rows, 10_000)
     set_key = ["n_shingles", "key", "key2"]
     nodes = rows.where(F.col("n_shingles") > 0).groupBy(*set_key).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     nodes = keep(nodes.where(F.col("node").isNotNull()), 10_000)
@@ -215,7 +219,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         left = texts.select(F.col("node").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("node").alias("right"), F.col("text").alias("right_text"))
         linked_pairs = keep(pairs.distinct()).join(left, "left").join(right, "right").where(linked("left_text", "right_text"))
-        return keep(linked_pairs.select("left", "right"))
+        with rows_at_once(spark, BATCH_ROWS):
+            return keep(linked_pairs.select("left", "right"))
 
     links = confirmed(members)
     groups = connected_components(links, "left", "right")
@@ -237,10 +242,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
             break
         links = links.unionByName(new)
         groups = connected_components(links, "left", "right")
-    new = keep(
-        _cells(grouped).join(texts, "node").groupBy("bucket", "low", "high")
-        .applyInPandas(_joined(size, percent), "left long, right long")
-    )
+    cells = _cells(grouped).join(texts, "node").groupBy("bucket", "low", "high")
+    with rows_at_once(spark, BATCH_ROWS):
+        new = keep(cells.applyInPandas(_joined(size, percent), "left long, right long"))
     if not new.isEmpty():
         groups = connected_components(links.unionByName(new), "left", "right")
     found = nodes.select(*set_key, "node").join(groups, "node", "left").select(

@@ -20,7 +20,7 @@ from shoplens.llm import (
     fingerprints, languages, main_text, near_documents, near_vectors, packing, pieces, quality, repeated_passages, surrogates,
 )
 from shoplens.llm.boosted_trees import fit
-from shoplens.llm.text_batches import chunks
+from shoplens.llm.text_batches import BATCH_OPTION, chunks
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "pra") for b in ("ta", "ser", "vo", "lin", "x")]
 
@@ -154,6 +154,39 @@ def test_scoring_takes_little_memory_for_many_texts():
     assert peak < 40_000_000
 
 
+def test_shingles_take_little_memory_for_many_texts():
+    texts = [f"Line {i} has some words. " * 120 for i in range(1_200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1_200)), "text": texts})
+    sketch = near_documents._sketch(5)
+    list(sketch(iter([batch[:1]])))  # the tables of factors are made once
+    tracemalloc.start()
+    got = list(sketch(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(x) for x in got) == 1_200
+    assert peak < 20_000_000
+
+
+def test_near_documents_come_to_python_few_at_once(spark, monkeypatch):
+    sketch = near_documents._sketch
+
+    def checked(size):
+        run = sketch(size)
+
+        def few(batches):
+            for batch in batches:
+                assert len(batch) <= 1_000
+                yield from run(iter([batch]))
+
+        return few
+
+    monkeypatch.setattr(near_documents, "_sketch", checked)
+    before = spark.conf.get(BATCH_OPTION)
+    texts = spark.range(2_500).coalesce(1).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert near_documents.near_duplicates(texts).count() == 2_500
+    assert spark.conf.get(BATCH_OPTION) == before
+
+
 def test_quality_of_held_out_texts(spark):
     texts = [(i, prose(i, 80) if i % 2 else "!! ".join(prose(i, 80).upper().split()), i % 2) for i in range(400)]
     rows = spark.createDataFrame([*texts, (400, None, None)], "doc_id LONG, text STRING, quality INT")
