refresh_restart: read fewer source files a task when loading many days

Symptom: refresh_restart spills to disk when it loads a large source of many files into the raw table.
Evidence: Over 9.8 million events (0.43 GB, 40 files), the raw write spilled 645 MB; each task read eight files that together held more than the 32 days it keeps open, so it sorted the rest of its rows.
Fix: A load of more than 32 days reads at most 32 MB of source files a task; each task then meets few days and writes them as they are read.
Effect: at 1 GB of input CPU 2417 -> 2070 s, shuffle 1.07 -> 1.10 GB, spill 2.86 -> 0.00 GB, read 6.13 -> 6.40 GB, longest task 81 -> 22 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 12355 -> 9970 s, shuffle 6.69 -> 6.82 GB, spill 30.80 -> 0.00 GB, read 36.62 -> 38.43 GB, longest task 112 -> 25 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2323 -> 2330 s, shuffle 0.95 -> 0.98 GB, spill 5.31 -> 0.00 GB, read 5.91 -> 6.27 GB, longest task 80 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -218,9 +218,10 @@ def replace_days(
     _notify(on_step, "counted")
     by_day = {day: counts.get(suffix, ShardCount(0, 0)) for day, suffix in shards.items()}
 
-    if any(c.rows_good for c in by_day.values()):
+    filled = sum(c.rows_good > 0 for c in by_day.values())
+    if filled:
         ordered = in_day_order(counts.get(x, ShardCount(0, 0)) for x in shards.values())
-        overwrite_partitions(spark, raw_rows(shard_rows, stamp), warehouse.raw, ordered)
+        overwrite_partitions(spark, raw_rows(shard_rows, stamp), warehouse.raw, ordered, filled)
     _notify(on_step, "raw_written")
 
     bad_shards = [s for s in shards.values() if counts.get(s, ShardCount(0, 0)).rows_bad]

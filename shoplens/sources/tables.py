@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -39,6 +40,10 @@ OPEN_FILES_OPTION = "spark.sql.maxConcurrentOutputFileWriters"
 #: Partitions that a task writes side by side where rows lie in their order.
 OPEN_FILES = 32
 
+READ_OPTION = "spark.sql.files.maxPartitionBytes"
+#: Bytes of source files that a task reads at most where it could meet more partitions than that.
+READ_AT_ONCE = 32 * 2**20
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns of the table they are written to."""
@@ -287,18 +292,43 @@ def unsorted_writes(spark: SparkSession, in_order: bool) -> Iterator[None]:
         spark.conf.set(OPEN_FILES_OPTION, before)
 
 
+def _bytes(text: str) -> int:
+    """The number of bytes in a setting such as ``128m`` or ``134217728b``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", text.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+@contextmanager
+def smaller_reads(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Let tasks read fewer source files at once if there are more than ``OPEN_FILES`` partitions.
+
+    A task gets files from anywhere in the source. Each may hold few partitions,
+    but many files together hold more than the task keeps open, and it would
+    have to sort most of its rows. A smaller value that the session has is kept.
+    """
+    before = spark.conf.get(READ_OPTION)
+    if partitions <= OPEN_FILES or _bytes(before) <= READ_AT_ONCE:
+        yield
+        return
+    spark.conf.set(READ_OPTION, str(READ_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(READ_OPTION, before)
+
+
 def overwrite_partitions(
-    spark: SparkSession, rows: DataFrame, name: str, in_order: bool = False
+    spark: SparkSession, rows: DataFrame, name: str, in_order: bool = False, partitions: int = 0
 ) -> None:
     """Replace exactly the partitions present in ``rows``; others stay.
 
     Rows that lie ``in_order`` of the partitions already are written as they
-    are read, without a shuffle or a sort.
+    are read, without a shuffle or a sort; ``partitions`` is how many they have.
     """
     require_dynamic_overwrite(spark, name)
     aligned = align_to_table(spark, rows, name)
     columns = [] if in_order else _partition_columns(spark, name)
-    with unsorted_writes(spark, in_order):
+    with unsorted_writes(spark, in_order), smaller_reads(spark, partitions if in_order else 0):
         by_partition(aligned, columns).write.insertInto(name, overwrite=True)
 
 

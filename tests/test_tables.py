@@ -77,6 +77,26 @@ def test_rows_in_order_are_written_without_a_sort(spark, warehouse, monkeypatch)
     assert "Sort" in spark.sql(insert).first()[0]
 
 
+def test_task_reads_fewer_files_where_it_could_meet_many_days(spark, warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "READ_AT_ONCE", 1)
+    source, name = str(tmp_path / "source"), warehouse.name("report")
+    spark.range(0, 32, 1, 16).withColumn("day", F.lit("2021-01-01").cast("date")).write.parquet(source)
+    rows, before = spark.read.parquet(source), spark.conf.get(tables.READ_OPTION)
+    tables.create_partitioned_table(spark, name, rows, "day")
+    written = []
+    for partitions in (tables.OPEN_FILES, tables.OPEN_FILES + 1):
+        tables.overwrite_partitions(spark, rows, name, in_order=True, partitions=partitions)
+        assert ids(spark, warehouse) == list(range(32))
+        written.append(len(spark.table(name).inputFiles()))  # one file a task
+    assert written[0] < written[1] == 16
+    assert spark.conf.get(tables.READ_OPTION) == before
+
+
+@pytest.mark.parametrize(("text", "size"), [("134217728b", 2**27), ("128m", 2**27), ("16MB", 2**24), ("1g", 2**30), ("7", 7)])
+def test_sizes_in_settings(text, size):
+    assert tables._bytes(text) == size
+
+
 def test_partitioned_write_has_no_fixed_task_for_a_day(spark):
     plan = tables.by_partition(spark.range(10).withColumn("day", F.lit(1)), ["day"])
     assert "RebalancePartitions" in plan._jdf.queryExecution().optimizedPlan().toString()
